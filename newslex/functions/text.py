@@ -86,10 +86,22 @@ def valid_event_time(date: Column, time: Column) -> Column:
     date_ok = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     time_ok = time.rlike(r"^[0-9]{2}:[0-9]{2}(:[0-9]{2})?$")
     full_time = F.when(F.length(time) == 5, F.concat(time, F.lit(":00"))).otherwise(time)
-    stamp = F.try_to_timestamp(F.concat_ws(" ", date, full_time), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # The explicit offset makes the instant independent of the session time zone.
+    stamp = F.try_to_timestamp(F.concat_ws(" ", date, full_time, F.lit("+0000")),
+                               F.lit("yyyy-MM-dd HH:mm:ss Z"))
     return F.when(date_ok & time_ok, stamp)
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds since the epoch of a timestamp (fractional part kept)."""
+    return F.unix_micros(ts) / F.lit(1_000_000.0)
+
+
+def hour_start(ts: Column) -> Column:
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def valid_date(date: Column) -> Column:
     """A DATE for a field written 'yyyy-mm-dd' that names a real calendar day."""
     return F.when(date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),

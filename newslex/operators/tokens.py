@@ -131,6 +131,44 @@ def segment_best(df: DataFrame, text_col: str, keep=(), words: DataFrame | None
                            (F.col("pos0") + 1).cast("int").alias("pos"), "term")
 
 
+def token_arrays(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None) -> DataFrame:
+    """Maximum-matching tokens of ``text_col`` kept as one ordered array per row: keep + tokens.
+
+    Per-row work (distinct terms, adjacent pairs, stop filtering) then runs
+    on the array without regrouping tokens by row through a shuffle.
+    """
+    tokens = best_tokens(F.lower(F.col(text_col)), df.sparkSession, words)
+    if words is not None:
+        df = spread(_narrow(df, keep, text_col))
+    return df.select(*_keep_columns(keep), tokens.alias("tokens"))
+
+
+# Stop lists up to this size are inlined as a literal array for per-row
+# filtering of token arrays; larger lists are applied with a join instead.
+MAX_INLINE_STOPS = 50_000
+
+
+def without_terms(arrays: DataFrame, terms: DataFrame, keep, column: str = "tokens") -> DataFrame:
+    """Remove every element of the ``column`` arrays that equals a term of ``terms``."""
+    listed = collect_terms(terms, limit=MAX_INLINE_STOPS) if _small(terms) else None
+    if listed is not None:
+        stops = F.array(*[F.lit(t) for t in listed]).cast("array<string>")
+        return arrays.withColumn(column, F.filter(F.col(column), lambda t: ~F.array_contains(stops, t)))
+    from newslex.operators.counts import drop_terms
+    keyed = arrays.withColumn("_row", F.monotonically_increasing_id())
+    flat = keyed.select("_row", F.posexplode(column).alias("_pos", "term"))
+    kept = drop_terms(flat, terms)
+    regrouped = kept.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("_pos", "term"))).alias("_t"))
+    joined = keyed.drop(column).join(regrouped, "_row", "left")
+    return joined.select(*keep, F.coalesce(F.transform("_t", lambda x: x["term"]),
+                                           F.array().cast("array<string>")).alias(column))
+
+
+def _small(terms: DataFrame) -> bool:
+    from newslex.operators.counts import bounded_count
+    return bounded_count(terms.select("term").distinct(), MAX_INLINE_STOPS) <= MAX_INLINE_STOPS
+
+
 _OVERLAP_TYPE = T.ArrayType(T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("term", T.StringType())]))
 

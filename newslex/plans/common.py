@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newslex.operators.counts import drop_terms
-from newslex.operators.tokens import segment_best
+from newslex.operators.tokens import segment_best, token_arrays, without_terms
 from newslex.sources import lexicon as lex
 from newslex.sources.news import parse_news
 from newslex.sources.tables import read_table
@@ -74,3 +74,14 @@ def article_tokens(spark: SparkSession, data_dir: str, keep=("path", "offset"))
     """Maximum-matching tokens of whole article lines, before stop removal."""
     return segment_best(lines(spark, data_dir, "article_lines"), "line", keep,
                         words(spark, data_dir))
+
+
+def title_arrays(spark: SparkSession, data_dir: str, keep=("path", "offset")) -> DataFrame:
+    """Each headline row with its ordered title tokens as an array: keep + tokens."""
+    return token_arrays(news6(spark, data_dir, keep=("modified",)), "title", keep,
+                        words(spark, data_dir))
+
+
+def content_arrays(spark: SparkSession, data_dir: str, keep=("path", "offset")) -> DataFrame:
+    """Each headline row with its title tokens minus stop terms, as an array."""
+    return without_terms(title_arrays(spark, data_dir, keep), stop_terms(spark, data_dir), keep)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslex.operators.counts import (broadcast_if_small, by_frequency, freq_first, more_than,
-                                      term_counts)
+from newslex.functions.text import escape_regex, valid_date, valid_event_time
+from newslex.operators.tokens import collect_terms, segment_best
+
+from newslex.operators.counts import (broadcast_if_small, by_frequency, drop_terms, freq_first,
+                                      more_than, term_counts)
 from newslex.plans import common, sql_parts
 
 
@@ -61,3 +64,208 @@ TITLE_WORD_COUNT_SQL = f"""{sql_parts.CONTENT_TOKENS}
 SELECT CAST(count(*) AS BIGINT) AS freq, term FROM content
 GROUP BY term HAVING count(*) > 2
 ORDER BY freq DESC, term"""
+
+
+def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per content word: distinct URLs and rows whose title yields it, and total occurrences."""
+    rows = common.content_arrays(spark, data_dir, keep=("url",))
+    per_row = rows.select("url", F.explode(F.transform(
+        F.array_distinct("tokens"),
+        lambda t: F.struct(t.alias("term"),
+                           F.size(F.filter("tokens", lambda x: x == t)).alias("n")))).alias("x"))
+    return per_row.groupBy(F.col("x.term").alias("term")).agg(
+        F.count_distinct("url").alias("urls"), F.count(F.lit(1)).alias("lines"),
+        F.sum("x.n").cast("bigint").alias("freq"))
+
+
+def title_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tf-idf of content words per URL; a URL's text is its set of distinct titles."""
+    news = common.news6(spark, data_dir)
+    docs = news.select("url", "title").distinct()
+    n_docs = news.select("url").distinct().count()
+    tokens = drop_terms(
+        segment_best(docs, "title", ("url",), common.words(spark, data_dir)),
+        common.stop_terms(spark, data_dir))
+    tf = tokens.groupBy("url", "term").agg(F.count(F.lit(1)).alias("tf"))
+    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return (tf.join(df, "term")
+            .select("url", "term", "tf", "df",
+                    (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("tfidf")))
+
+
+def _top_k(counts: DataFrame, key: str, k: int) -> DataFrame:
+    order = Window.partitionBy(key).orderBy(F.col("freq").desc(), F.col("term").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(key, F.col("rank").cast("int"), "term", "freq")
+
+
+def top_terms_per_stock(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent content words of every stock code."""
+    return _top_k(stock_term_counts(spark, data_dir), "code", k)
+
+
+def top_terms_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent content words of every date field."""
+    return _top_k(daily_term_counts(spark, data_dir), "date", k)
+
+
+def trending_terms(spark: SparkSession, data_dir: str, min_freq: int = 5,
+                   min_ratio: float = 3.0) -> DataFrame:
+    """Content words whose daily count jumps against the previous calendar day."""
+    daily = (daily_term_counts(spark, data_dir)
+             .select(valid_date(F.col("date")).alias("day"), "term", "freq")
+             .where(F.col("day").isNotNull()))
+    prev = daily.select(F.date_add("day", 1).alias("day"), "term", F.col("freq").alias("prev"))
+    joined = daily.join(prev, ["day", "term"], "left").select(
+        F.col("day").alias("date"), "term", "freq",
+        F.coalesce("prev", F.lit(0)).cast("bigint").alias("prev"))
+    ratio = (F.col("freq") + 1) / (F.col("prev") + 1)
+    return (joined.withColumn("ratio", ratio.cast("double"))
+            .where((F.col("freq") >= min_freq) & (F.col("ratio") >= min_ratio)))
+
+
+def term_pair_cooccurrence(spark: SparkSession, data_dir: str, m: int = 3) -> DataFrame:
+    """Pairs of distinct content words sharing a title, counted once per row, kept if >= ``m``."""
+    return pair_counts(common.content_arrays(spark, data_dir, keep=()), m)
+
+
+def pair_counts(arrays: DataFrame, m: int) -> DataFrame:
+    distinct = F.array_sort(F.array_distinct("tokens"))
+    pairs = F.flatten(F.transform(
+        distinct, lambda a, i: F.transform(F.slice(distinct, i + 2, F.size(distinct)),
+                                           lambda b: F.struct(a.alias("term_a"), b.alias("term_b")))))
+    exploded = arrays.select(F.explode(pairs).alias("p"))
+    counted = exploded.groupBy(F.col("p.term_a").alias("term_a"), F.col("p.term_b").alias("term_b")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    return counted.where(F.col("lines") >= m)
+
+
+def title_bigram_counts(spark: SparkSession, data_dir: str, m: int = 3) -> DataFrame:
+    """Adjacent token pairs of titles, neither a stop word, occurring at least ``m`` times."""
+    arrays = common.title_arrays(spark, data_dir, keep=())
+    stops = collect_terms(common.stop_terms(spark, data_dir))
+    stop_arr = F.array(*[F.lit(t) for t in stops]).cast("array<string>")
+    toks = F.col("tokens")
+    pairs = F.arrays_zip(F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))),
+                         F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))))
+    pairs = F.when(F.size(toks) >= 2, pairs).otherwise(F.array())
+    exploded = arrays.select(F.explode(pairs).alias("p")).select(
+        F.col("p").getField("0").alias("first"), F.col("p").getField("1").alias("second"))
+    kept = exploded.where(~F.array_contains(stop_arr, F.col("first"))
+                          & ~F.array_contains(stop_arr, F.col("second")))
+    counted = kept.groupBy("first", "second").agg(F.count(F.lit(1)).alias("freq"))
+    return counted.where(F.col("freq") >= m)
+
+
+def term_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each content word first appeared (valid event times only), and where."""
+    rows = common.content_arrays(spark, data_dir, keep=("date", "time", "url"))
+    timed = rows.withColumn("event", valid_event_time(F.col("date"), F.col("time")))
+    timed = timed.where(F.col("event").isNotNull())
+    per_row = timed.select("event", "url", F.explode(F.array_distinct("tokens")).alias("term"))
+    first = F.min(F.struct("event", "url"))
+    out = per_row.groupBy("term").agg(first.alias("first"), F.count(F.lit(1)).alias("lines"))
+    return out.select("term", F.col("first.event").alias("first_seen"),
+                      F.col("first.url").alias("first_url"), "lines")
+
+
+def new_word_candidates(spark: SparkSession, data_dir: str, m: int = 20) -> DataFrame:
+    """Frequent 2-4 character Han sequences of titles missing from the dictionary."""
+    news = common.news6(spark, data_dir)
+    runs = news.select(F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"\p{IsHan}+"), 0))
+                       .alias("run"))
+    length = F.char_length("run")
+    grams = F.flatten(F.transform(F.array(F.lit(2), F.lit(3), F.lit(4)), lambda n: F.when(
+        length >= n, F.transform(F.sequence(F.lit(1), length - n + 1),
+                                 lambda i: F.substring(F.col("run"), i, n)))
+        .otherwise(F.array().cast("array<string>"))))
+    ngrams = runs.select(F.explode(grams).alias("ngram"))
+    stop_chars = [t for t in collect_terms(common.stop_terms(spark, data_dir)) if len(t) == 1]
+    if stop_chars:
+        ngrams = ngrams.where(~F.col("ngram").rlike(
+            "[" + "".join(escape_regex(c) for c in stop_chars) + "]"))
+    counted = ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m)
+    known = common.words(spark, data_dir).select(F.col("term").alias("ngram"))
+    out = counted.join(broadcast_if_small(known), "ngram", "left_anti")
+    return out.select("ngram", F.char_length("ngram").cast("int").alias("n"), "freq").orderBy(
+        F.col("freq").desc(), F.col("ngram"))
+
+
+def approx_distinct_terms_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct content words per date field (1% standard error)."""
+    tokens = common.content_tokens(spark, data_dir, keep=("date",))
+    return tokens.groupBy("date").agg(
+        F.approx_count_distinct("term", rsd).cast("double").alias("approx_terms"))
+
+
+TITLE_TOKENS_SQL = f"""{sql_parts.TITLE_TOKENS}
+SELECT x.path, x."offset", CAST(row_number() OVER (PARTITION BY t.tk ORDER BY t.ri, t.p) AS INTEGER) AS pos,
+       t.term
+FROM tokens AS t JOIN texts AS x USING (tk)"""
+
+STOCK_TERM_COUNTS_SQL = f"""{sql_parts.CONTENT_TOKENS}
+SELECT code, term, count(*) AS freq FROM content GROUP BY code, term"""
+
+DAILY_TERM_COUNTS_SQL = f"""{sql_parts.CONTENT_TOKENS}
+SELECT date, term, count(*) AS freq FROM content GROUP BY date, term"""
+
+TERM_DOCUMENT_FREQUENCY_SQL = f"""{sql_parts.CONTENT_TOKENS}
+SELECT term, count(DISTINCT url) AS urls, count(DISTINCT tk) AS lines, count(*) AS freq
+FROM content GROUP BY term"""
+
+TOP_TERMS_PER_STOCK_SQL = f"""{sql_parts.CONTENT_TOKENS},
+c AS (SELECT code, term, count(*) AS freq FROM content GROUP BY code, term)
+SELECT code, CAST(rank AS INTEGER) AS rank, term, freq FROM (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY freq DESC, term) AS rank FROM c)
+WHERE rank <= 5"""
+
+TOP_TERMS_PER_DAY_SQL = f"""{sql_parts.CONTENT_TOKENS},
+c AS (SELECT date, term, count(*) AS freq FROM content GROUP BY date, term)
+SELECT date, CAST(rank AS INTEGER) AS rank, term, freq FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY freq DESC, term) AS rank FROM c)
+WHERE rank <= 10"""
+
+TRENDING_TERMS_SQL = f"""{sql_parts.CONTENT_TOKENS},
+c AS (SELECT try_strptime(date, '%Y-%m-%d')::DATE AS day, term, count(*) AS freq FROM content
+      WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') GROUP BY date, term)
+SELECT a.day AS date, a.term, a.freq, coalesce(b.freq, 0) AS prev,
+       (a.freq + 1) / (coalesce(b.freq, 0) + 1) AS ratio
+FROM c AS a LEFT JOIN c AS b ON b.term = a.term AND b.day = a.day - INTERVAL 1 DAY
+WHERE a.day IS NOT NULL AND a.freq >= 5 AND (a.freq + 1) / (coalesce(b.freq, 0) + 1) >= 3"""
+
+TERM_PAIR_COOCCURRENCE_SQL = f"""{sql_parts.CONTENT_TOKENS},
+d AS (SELECT DISTINCT tk, term FROM content)
+SELECT a.term AS term_a, b.term AS term_b, count(*) AS lines
+FROM d AS a JOIN d AS b ON a.tk = b.tk AND a.term < b.term
+GROUP BY a.term, b.term HAVING count(*) >= 3"""
+
+TITLE_BIGRAM_COUNTS_SQL = f"""{sql_parts.TITLE_TOKENS},
+o AS (SELECT tk, term, row_number() OVER (PARTITION BY tk ORDER BY ri, p) AS pos FROM tokens)
+SELECT a.term AS first, b.term AS second, count(*) AS freq
+FROM o AS a JOIN o AS b ON a.tk = b.tk AND b.pos = a.pos + 1
+WHERE a.term NOT IN (SELECT term FROM stops) AND b.term NOT IN (SELECT term FROM stops)
+GROUP BY a.term, b.term HAVING count(*) >= 3"""
+
+TERM_FIRST_SEEN_SQL = f"""{sql_parts.CONTENT_TOKENS},
+v AS (SELECT tk, term, url, CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            AND regexp_full_match(time, '[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?')
+       THEN try_strptime(date || ' ' || CASE WHEN length(time) = 5 THEN time || ':00' ELSE time END,
+                         '%Y-%m-%d %H:%M:%S') END AS ev FROM content)
+SELECT term, min(ev) AS first_seen, arg_min(url, (ev, url)) AS first_url, count(DISTINCT tk) AS lines
+FROM v WHERE ev IS NOT NULL GROUP BY term"""
+
+STOP_WORD_HITS_SQL = f"""{sql_parts.TITLE_TOKENS}
+SELECT s.term, count(t.term) AS hits FROM stops AS s LEFT JOIN tokens AS t ON t.term = s.term
+GROUP BY s.term ORDER BY hits DESC, s.term"""
+
+NEW_WORD_CANDIDATES_SQL = f"""WITH {sql_parts.NEWS6},
+{sql_parts.LEXICONS},
+runs AS (SELECT unnest(regexp_extract_all(lower(title), '\\p{{Han}}+')) AS run FROM news6),
+g AS (SELECT substring(run, i, n) AS ngram, n
+      FROM (SELECT run, n, unnest(generate_series(1, length(run) - n + 1)) AS i
+            FROM runs, (VALUES (2), (3), (4)) AS s(n) WHERE length(run) >= n)),
+sc AS (SELECT term FROM stops WHERE length(term) = 1)
+SELECT ngram, CAST(n AS INTEGER) AS n, count(*) AS freq FROM g
+WHERE ngram NOT IN (SELECT term FROM words)
+  AND NOT EXISTS (SELECT 1 FROM sc WHERE contains(g.ngram, sc.term))
+GROUP BY ngram, n HAVING count(*) >= 20"""
