@@ -20,14 +20,14 @@ def lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table)
 
 
-def news6(spark: SparkSession, data_dir: str, mode: str = "drop", keep=()) -> DataFrame:
-    """Six-field headline rows (path, offset, file, code, name, date, time, title, url)."""
-    return parse_news(lines(spark, data_dir, "news6_lines"), "six", mode, tuple(keep))
+def news6(spark: SparkSession, data_dir: str, mode: str = "drop") -> DataFrame:
+    """Six-field headline rows (path, offset, file, code, name, date, time, title, url, modified)."""
+    return parse_news(lines(spark, data_dir, "news6_lines"), "six", mode, ("modified",))
 
 
-def news5(spark: SparkSession, data_dir: str, mode: str = "drop", keep=()) -> DataFrame:
-    """Five-field index-feed rows; ``name`` is null."""
-    return parse_news(lines(spark, data_dir, "news5_lines"), "five", mode, tuple(keep))
+def news5(spark: SparkSession, data_dir: str, mode: str = "drop") -> DataFrame:
+    """Five-field index-feed rows; ``name`` is null; ``modified`` carried along."""
+    return parse_news(lines(spark, data_dir, "news5_lines"), "five", mode, ("modified",))
 
 
 def dict_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def article_tokens(spark: SparkSession, data_dir: str, keep=("path", "offset"))
 
 def title_arrays(spark: SparkSession, data_dir: str, keep=("path", "offset")) -> DataFrame:
     """Each headline row with its ordered title tokens as an array: keep + tokens."""
-    return token_arrays(news6(spark, data_dir, keep=("modified",)), "title", keep,
+    return token_arrays(news6(spark, data_dir), "title", keep,
                         words(spark, data_dir))
 
 

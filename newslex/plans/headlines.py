@@ -11,16 +11,19 @@ from newslex.operators.tokens import collect_terms, segment_best
 from newslex.operators.counts import (broadcast_if_small, by_frequency, drop_terms, freq_first,
                                       more_than, term_counts)
 from newslex.plans import common, sql_parts
+from newslex.sources.news import NEWS_COLUMNS
+from newslex.session import ensure_checkpoint_dir, work_dir
+from newslex.sources.store import TableStore
 
 
 def news6_parse(spark: SparkSession, data_dir: str, mode: str = "drop") -> DataFrame:
     """Six-field headline lines as typed rows with their file name; short lines skipped."""
-    return common.news6(spark, data_dir, mode)
+    return common.news6(spark, data_dir, mode).select(*NEWS_COLUMNS)
 
 
 def news5_parse(spark: SparkSession, data_dir: str, mode: str = "drop") -> DataFrame:
     """Five-field index-feed lines as typed rows, positionally; short lines skipped."""
-    return common.news5(spark, data_dir, mode)
+    return common.news5(spark, data_dir, mode).select(*NEWS_COLUMNS)
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,3 +272,73 @@ SELECT ngram, CAST(n AS INTEGER) AS n, count(*) AS freq FROM g
 WHERE ngram NOT IN (SELECT term FROM words)
   AND NOT EXISTS (SELECT 1 FROM sc WHERE contains(g.ngram, sc.term))
 GROUP BY ngram, n HAVING count(*) >= 20"""
+
+
+def counts_checkpoint_resume(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                             k: int = 2) -> DataFrame:
+    """The ranked title word count in two stages with a stored, typed counts table.
+
+    Stage one (skipped when ``store_dir`` already holds committed counts)
+    writes ``(term, freq)`` before any threshold; stage two reads only that
+    table, applies ``freq > k`` and ranks.
+    """
+    store = TableStore(spark, store_dir or work_dir(spark, "title-counts"))
+    if store.current() is None:
+        store.commit({"counts": title_term_totals(spark, data_dir)})
+    return by_frequency(freq_first(more_than(store.read("counts"), k)))
+
+
+def title_count_incremental(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                            cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Stored title word counts brought up to date with newly arrived files.
+
+    The store keeps the counts and the list of counted files. Files modified
+    before ``cutoff`` form the stored state when the store is empty; every
+    file not yet listed is then counted and added. Returns the counts before
+    the update, the added counts and the new totals, per term.
+    """
+    store = TableStore(spark, store_dir or work_dir(spark, "title-counts-incremental"))
+    tokens = common.content_tokens(spark, data_dir, keep=("path", "modified"))
+    files = common.lines(spark, data_dir, "news6_lines").select("path", "modified").distinct()
+    limit = F.to_timestamp(F.lit(cutoff + " +0000"), "yyyy-MM-dd HH:mm:ss Z")
+    if store.current() is None:
+        older = tokens.where(F.col("modified") < limit)
+        store.commit({"counts": term_counts(older),
+                      "files": files.where(F.col("modified") < limit).select("path")})
+    before = store.read("counts")
+    seen = store.read("files")
+    fresh = tokens.join(broadcast_if_small(seen), "path", "left_anti")
+    added = term_counts(fresh)
+    totals = (before.withColumnRenamed("freq", "freq_before")
+              .join(added.withColumnRenamed("freq", "freq_added"), "term", "full")
+              .select("term", F.coalesce("freq_before", F.lit(0)).cast("bigint").alias("freq_before"),
+                      F.coalesce("freq_added", F.lit(0)).cast("bigint").alias("freq_added")))
+    totals = totals.withColumn("freq", F.col("freq_before") + F.col("freq_added"))
+    new_files = files.select("path").join(broadcast_if_small(seen), "path", "left_anti")
+    version = store.commit({"counts": totals.select("term", "freq").where(F.col("freq") > 0),
+                            "report": totals,
+                            "files": seen.unionByName(new_files)})
+    return store.read("report", version)
+
+
+def approx_heavy_terms(spark: SparkSession, data_dir: str, phi: float = 0.001,
+                       eps: float = 0.0002) -> DataFrame:
+    """Heavy-hitter content words (share >= ``phi``) from bounded Misra-Gries summaries.
+
+    Each partition folds its tokens, one Arrow batch at a time, into a summary
+    of at most ``ceil(1/eps)`` counters; summaries are merged by summing.
+    Estimates undercount by at most ``eps * N``, so reporting estimates
+    ``>= (phi - eps) * N`` keeps every true heavy hitter and nothing below
+    ``(phi - eps) * N``.
+    """
+    import math
+
+    from newslex.operators.sketches import misra_gries
+
+    tokens = common.content_tokens(spark, data_dir, keep=())
+    capacity = math.ceil(1.0 / eps)
+    ensure_checkpoint_dir(spark)
+    summary = misra_gries(tokens, "term", capacity).checkpoint()
+    merged = summary.groupBy("term").agg(F.sum("count").cast("bigint").alias("est_freq"))
+    total = summary.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0
+    return merged.where(F.col("term").isNotNull() & (F.col("est_freq") >= (phi - eps) * total))
