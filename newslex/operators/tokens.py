@@ -76,6 +76,8 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs are already split by the scan and pass through untouched; a
     feed stored as a few big row groups would otherwise segment on one core.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
