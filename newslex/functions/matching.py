@@ -12,14 +12,14 @@ try:
 except ImportError:
     ahocorasick = None
 
-_AUTOMATA: dict[int, object] = {}
+_AUTOMATA: dict[str, object] = {}
 
 
 def _automaton(broadcast):
-    key = broadcast.id if hasattr(broadcast, "id") else id(broadcast)
+    key, listed = broadcast.value
     found = _AUTOMATA.get(key)
     if found is None:
-        words = [w for w in broadcast.value if w]
+        words = [w for w in listed if w]
         if ahocorasick is not None:
             found = ahocorasick.Automaton()
             for w in words:

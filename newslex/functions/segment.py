@@ -15,7 +15,7 @@ from __future__ import annotations
 import regex
 
 _HAN_START = regex.compile(r"\p{Han}")
-_TABLES: dict[int, tuple[dict[str, bool], int]] = {}
+_TABLES: dict[str, tuple[dict[str, bool], int]] = {}
 
 
 def prefix_table(words) -> tuple[dict[str, bool], int]:
@@ -33,12 +33,16 @@ def prefix_table(words) -> tuple[dict[str, bool], int]:
 
 
 def cached_table(broadcast) -> tuple[dict[str, bool], int]:
-    """The prefix table of a broadcast word list, built once per worker process."""
-    key = broadcast.id if hasattr(broadcast, "id") else id(broadcast)
-    found = _TABLES.get(key)
+    """The prefix table of a broadcast word list, built once per worker process.
+
+    The broadcast value is ``(token, words)``; the token is unique per list,
+    so tables of different lists never mix in a reused worker.
+    """
+    token, words = broadcast.value
+    found = _TABLES.get(token)
     if found is None:
-        found = prefix_table(broadcast.value)
-        _TABLES[key] = found
+        found = prefix_table(words)
+        _TABLES[token] = found
     return found
 
 

@@ -14,6 +14,8 @@ list whose size is checked before it is collected.
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +58,14 @@ def collect_terms(terms: DataFrame, limit: int = MAX_BROADCAST_WORDS, column: st
 
 
 def broadcast_terms(spark, terms: list[str]):
-    """A broadcast variable holding ``terms``, shared by jobs that use the same list."""
-    key = (id(spark), len(terms), hash(tuple(terms)))
+    """A broadcast variable holding ``(token, terms)``, shared by jobs that use the same list.
+
+    Executors cache structures built from the list under the unique token.
+    """
+    key = (id(spark.sparkContext), len(terms), hash(tuple(terms)))
     found = _BROADCASTS.get(key)
     if found is None:
-        found = spark.sparkContext.broadcast(terms)
+        found = spark.sparkContext.broadcast((uuid.uuid4().hex, terms))
         _BROADCASTS[key] = found
     return found
 

@@ -163,3 +163,16 @@ def test_dirty_word_lists(spark, tmp_path):
     reasons = sorted((r.lineno, r.reason) for r in lexicons.lexicon_quarantine(spark, folder).collect()
                      if r.path == "dic/a.dic")
     assert reasons == [(2, "duplicate"), (3, "blank"), (4, "comment"), (5, "trailer"), (6, "duplicate")]
+
+
+def test_text_sinks_keep_order(spark, news_dir, tmp_path):
+    from newslex.sources import sinks
+    counts = headlines.title_word_count(spark, news_dir, k=0)
+    sinks.write_ranked(counts, str(tmp_path / "ranked"), single_file=True)
+    parts = sorted((tmp_path / "ranked").glob("part-*"))
+    assert len(parts) == 1
+    assert parts[0].read_text(encoding="utf-8").splitlines() == [
+        "4\t增长", "3\t白酒", "2\t净利润", "2\t同比", "2\t板块", "1\tetf", "1\t下降", "1\t业绩"]
+    sinks.write_counts(counts, str(tmp_path / "counts"))
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted((tmp_path / "counts").glob("part-*")))
+    assert text.splitlines()[0] == "etf\t1"
