@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newslex.operators.counts import drop_terms
-from newslex.operators.tokens import segment_best, token_arrays, without_terms
+from newslex.operators.tokens import segment_best, spread, token_arrays, without_terms
 from newslex.sources import lexicon as lex
 from newslex.sources.news import parse_news
 from newslex.sources.tables import read_table
 
 
 def lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table)
+    """A raw line table, spread over the cores when stored as a few large row groups."""
+    return spread(read_table(spark, data_dir, table))
 
 
 def news6(spark: SparkSession, data_dir: str, mode: str = "drop") -> DataFrame:
