@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from newslex.functions.text import valid_event_time
+from newslex.functions.text import hour_start, valid_event_time
 from newslex.operators import index as ix
 from newslex.operators.counts import by_frequency, drop_terms, freq_first, more_than, term_counts
 from newslex.operators.tokens import segment_best
@@ -115,65 +115,77 @@ def _timed_rows(spark: SparkSession, landing: str) -> DataFrame:
             .where(F.col("event_time").isNotNull()))
 
 
-def _upsert_windows(store: TableStore, keys: list[str]):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = store.read("windows")
-        rows = batch
-        if current is not None:
-            rows = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        store.commit({"windows": rows})
-    return upsert
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
 
+def _hourly_windows(spark: SparkSession, landing: str, work: str, lateness_hours: float,
+                    aggregate, available_now: bool) -> None:
+    """Run a per-hour aggregation with a per-batch watermark and exactly-once deltas.
 
-def _dropped_log(query, store: TableStore, spark: SparkSession) -> None:
-    rows = []
-    for progress in query.recentProgress:
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
-        rows.append((int(progress["batchId"]), int(dropped)))
-    spark.createDataFrame(rows, "batch_id long, dropped long").write.mode("append").parquet(
-        os.path.join(store.root, "dropped"))
+    Before micro-batch ``n`` the watermark is the largest event time of
+    batches before ``n`` minus ``lateness_hours``; rows whose hour window ends
+    at or before it are dropped and counted. Each batch writes its window
+    counts to ``<work>/deltas/batch_id=n`` and its largest event time and
+    dropped-row count to ``<work>/meta/batch_id=n``; a batch replayed after a
+    restart overwrites its own folders, so nothing is counted twice and the
+    state never grows past one small row per batch.
+    """
+    meta_path = os.path.join(work, "meta")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        mark = None
+        if _exists(spark, meta_path):
+            earlier = spark.read.parquet(meta_path).where(F.col("batch_id") < batch_id)
+            top = earlier.agg(F.max("max_event")).first()[0]
+            if top is not None:
+                mark = F.lit(top) - F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
+        window_end = hour_start(F.col("event_time")) + F.expr("INTERVAL 1 HOUR")
+        keep = F.lit(True) if mark is None else window_end > mark
+        flagged = batch.withColumn("_keep", keep)
+        aggregate(flagged.where(F.col("_keep")).drop("_keep")).write.mode("overwrite").parquet(
+            os.path.join(work, "deltas", f"batch_id={batch_id}"))
+        stats = flagged.agg(F.max("event_time").alias("max_event"),
+                            F.count_if(~F.col("_keep")).alias("dropped"))
+        stats.write.mode("overwrite").parquet(os.path.join(meta_path, f"batch_id={batch_id}"))
+
+    q = _start(_timed_rows(spark, landing).writeStream.foreachBatch(apply),
+               os.path.join(work, "checkpoint"), available_now)
+    _run([q], available_now)
 
 
 def hourly_term_counts(spark: SparkSession, landing: str, dict_lines: DataFrame, work: str,
-                       lateness: str = "24 hours", available_now: bool = True) -> DataFrame:
-    """Content words per event-time hour; rows more than ``lateness`` behind are dropped.
-
-    The watermark trails the largest event time of earlier batches by
-    ``lateness``; a row whose hour window ends at or before it is dropped by
-    the stateful aggregation, and the per-batch number of dropped rows goes
-    to ``<work>/windows/dropped``. Window counts are upserted into a stored
-    table as they change and stop changing once the watermark passes them.
+                       lateness_hours: float = 24.0, available_now: bool = True) -> DataFrame:
+    """Content words per event-time hour; rows more than ``lateness_hours`` behind are dropped.
+
+    Dropped rows per batch are in ``<work>/meta`` (column ``dropped``); a
+    window is final once the watermark passes its end.
     """
     words, stops = _lexicons(dict_lines)
-    rows = _timed_rows(spark, landing).withWatermark("event_time", lateness)
-    tokens = drop_terms(segment_best(rows, "title", ("event_time",), words), stops)
-    counts = (tokens.groupBy(F.window("event_time", "1 hour"), "term")
-              .agg(F.count(F.lit(1)).alias("freq"))
-              .select(F.col("window.start").alias("window_start"), "term", "freq"))
-    store = TableStore(spark, os.path.join(work, "windows"))
-    q = _start(counts.writeStream.outputMode("update")
-               .foreachBatch(_upsert_windows(store, ["window_start", "term"])),
-               os.path.join(work, "checkpoint"), available_now)
-    _run([q], available_now)
-    _dropped_log(q, store, spark)
-    return store.read("windows")
 
+    def aggregate(rows: DataFrame) -> DataFrame:
+        tokens = drop_terms(segment_best(rows, "title", ("event_time",), words), stops)
+        return (tokens.groupBy(hour_start(F.col("event_time")).alias("window_start"), "term")
+                .agg(F.count(F.lit(1)).alias("freq")))
+
+    _hourly_windows(spark, landing, work, lateness_hours, aggregate, available_now)
+    deltas = spark.read.parquet(os.path.join(work, "deltas"))
+    return deltas.groupBy("window_start", "term").agg(F.sum("freq").cast("bigint").alias("freq"))
 
-def stock_hourly_volume(spark: SparkSession, landing: str, work: str, lateness: str = "24 hours",
+
+def stock_hourly_volume(spark: SparkSession, landing: str, work: str, lateness_hours: float = 24.0,
                         available_now: bool = True) -> DataFrame:
     """Headlines and distinct URLs per stock code and event-time hour, same lateness rule."""
-    rows = _timed_rows(spark, landing).withWatermark("event_time", lateness)
-    counts = (rows.groupBy(F.window("event_time", "1 hour"), "code")
-              .agg(F.count(F.lit(1)).alias("lines"), F.collect_set("url").alias("u"))
-              .select(F.col("window.start").alias("window_start"), "code", "lines",
-                      F.size("u").cast("bigint").alias("urls")))
-    store = TableStore(spark, os.path.join(work, "windows"))
-    q = _start(counts.writeStream.outputMode("update")
-               .foreachBatch(_upsert_windows(store, ["window_start", "code"])),
-               os.path.join(work, "checkpoint"), available_now)
-    _run([q], available_now)
-    _dropped_log(q, store, spark)
-    return store.read("windows")
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(hour_start(F.col("event_time")).alias("window_start"), "code", "url")
+                .agg(F.count(F.lit(1)).alias("lines")))
+
+    _hourly_windows(spark, landing, work, lateness_hours, aggregate, available_now)
+    deltas = spark.read.parquet(os.path.join(work, "deltas"))
+    per_url = deltas.groupBy("window_start", "code", "url").agg(F.sum("lines").alias("lines"))
+    return per_url.groupBy("window_start", "code").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("urls"))
 
 
 FIRST_SCHEMA = "url string, path string, offset bigint, code string, title string"
