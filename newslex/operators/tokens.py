@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +38,13 @@ _COLLECTED: dict[tuple, list[str]] = {}
 _BROADCASTS: dict[tuple, object] = {}
 
 
-def collect_terms(terms: DataFrame, limit: int = MAX_BROADCAST_WORDS, column: str = "term") -> list[str]:
+def collect_terms(terms: DataFrame, limit: int | None = None, column: str = "term") -> list[str]:
     """Distinct terms of a small lexicon table, sorted, with a hard size check.
 
     Results are remembered per logical plan within the session, so jobs that
     share a word list read and collect it once.
     """
+    limit = MAX_BROADCAST_WORDS if limit is None else limit
     key = (id(terms.sparkSession), terms.semanticHash(), limit, column)
     if key in _COLLECTED:
         return _COLLECTED[key]
@@ -129,8 +130,13 @@ def segment_best(df: DataFrame, text_col: str, keep=(), words: DataFrame | None
 
     ``words`` is a table with a ``term`` column (the 'word' role of a
     lexicon). Null or empty text yields no rows; repeated tokens are kept.
+    A word list too large to broadcast is applied with joins instead
+    (``segment_best_join``).
     """
-    tokens = best_tokens(F.lower(F.col(text_col)), df.sparkSession, words)
+    try:
+        tokens = best_tokens(F.lower(F.col(text_col)), df.sparkSession, words)
+    except WordListTooLarge:
+        return segment_best_join(df, text_col, keep, han_words(words))
     if words is not None:
         df = spread(_narrow(df, keep, text_col))
     exploded = df.select(*_keep_columns(keep), F.posexplode(tokens).alias("pos0", "term"))
@@ -213,3 +219,50 @@ def segment_overlap(df: DataFrame, text_col: str, keep=(), words: DataFrame | No
     exploded = df.select(*_keep_columns(keep), F.explode(tokens).alias("tok"))
     return exploded.select(*[c for c in exploded.columns if c != "tok"],
                            F.col("tok.start").alias("start"), F.col("tok.term").alias("term"))
+
+
+def segment_best_join(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None) -> DataFrame:
+    """Forward maximum matching as joins, for word lists too large to broadcast.
+
+    Every substring of a Han run that could be a word (2 up to the longest
+    word length, at every position) is joined with the word table; the
+    longest hit per position is gathered per run (a run is bounded by its
+    text) and walked left to right with ``aggregate``. Gives the same rows as
+    ``segment_best``: keep + pos + term.
+    """
+    longest = words.agg(F.max(F.char_length("term"))).first()[0] or 1
+    from newslex.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    # Row ids are fixed by writing the numbered rows once, so every branch
+    # below (and any recomputation after a lost executor) sees the same ids.
+    rows = _narrow(df, keep, text_col).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    runs = rows.select("_rid", F.posexplode(script_runs(F.lower(F.col(text_col)))).alias("ri", "run"))
+    han = runs.where(is_han_run(F.col("run")) & (F.char_length("run") > 1))
+    n = F.char_length("run")
+    cand = han.select("_rid", "ri", F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(1), n), lambda p: F.transform(
+            F.sequence(F.lit(2), F.greatest(F.least(F.lit(longest), n - p + 1), F.lit(2))),
+            lambda w: F.struct(p.alias("p"), w.alias("w"), F.substring(F.col("run"), p, w).alias("piece")))
+    ))).alias("c")).select("_rid", "ri", "c.p", "c.w", "c.piece").where(F.char_length("piece") == F.col("w"))
+    hits = (cand.join(words.select(F.col("term").alias("piece")).distinct(), "piece")
+            .groupBy("_rid", "ri", "p").agg(F.max("w").alias("w")))
+    per_run = hits.groupBy("_rid", "ri").agg(F.map_from_entries(F.collect_list(F.struct("p", "w"))).alias("m"))
+    walked = han.join(per_run, ["_rid", "ri"], "left").select(
+        "_rid", "ri", "run",
+        F.aggregate(F.sequence(F.lit(1), n),
+                    F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<p:int,w:int>>").alias("cuts")),
+                    lambda acc, p: F.when(p == acc["next"], F.struct(
+                        (p + F.coalesce(F.element_at(F.coalesce("m", F.create_map().cast("map<int,int>")), p),
+                                        F.lit(1))).alias("next"),
+                        F.array_append(acc["cuts"], F.struct(p.alias("p"), F.coalesce(
+                            F.element_at(F.coalesce("m", F.create_map().cast("map<int,int>")), p),
+                            F.lit(1)).alias("w"))).alias("cuts"))).otherwise(acc))["cuts"].alias("cuts"))
+    han_tokens = walked.select("_rid", "ri", "run", F.posexplode("cuts").alias("ti", "c")).select(
+        "_rid", "ri", "ti", F.expr("substring(run, c.p, c.w)").alias("term"))
+    other = runs.where(~(is_han_run(F.col("run")) & (F.char_length("run") > 1))).select(
+        "_rid", "ri", F.lit(0).alias("ti"), F.col("run").alias("term"))
+    tokens = han_tokens.unionByName(other)
+    order = Window.partitionBy("_rid").orderBy("ri", "ti")
+    numbered = tokens.withColumn("pos", F.row_number().over(order).cast("int"))
+    return rows.select("_rid", *keep).join(numbered, "_rid").select(*keep, "pos", "term")

@@ -15,3 +15,17 @@ def test_alternating_word_lists(spark):
         assert b == {"研究", "生命"}
         c = sorted({(r.start, r.term) for r in segment_overlap(texts, "t", (), words=first).collect()})
         assert c == [(0, "研究生"), (3, "命")]
+
+
+def test_large_word_lists_fall_back_to_joins(spark, monkeypatch):
+    from newslex.operators import tokens as tk
+    # Made-up titles mixing words, unknown characters and Latin runs.
+    texts = spark.createDataFrame([(1, "净利润的增长ETF北京市场"), (2, "研究生命 v1.2.3 白酒"), (3, None), (4, "")],
+                                  "id int, t string")
+    words = spark.createDataFrame([(w,) for w in ["净利", "净利润", "利润", "增长", "北京", "北京市", "市场",
+                                                  "研究", "研究生", "生命", "白酒"]], "term string")
+    broadcast = sorted(map(tuple, tk.segment_best(texts, "t", ("id",), words).collect()))
+    monkeypatch.setattr(tk, "MAX_BROADCAST_WORDS", 3)
+    joined = sorted(map(tuple, tk.segment_best(texts, "t", ("id",), words).collect()))
+    assert joined == broadcast
+    assert (1, 1, "净利润") in joined and (2, 4, "1.2") not in joined
