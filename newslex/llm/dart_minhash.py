@@ -140,7 +140,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) ->
 
 def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The class of near copies of every document: ``doc_id``, ``class_id``, ``class_size``.
+    """The class of near copies of every document: ``doc_id``, ``class_id``.
 
     Texts are near copies if the sets of their runs of five lower-cased words
     have a Jaccard similarity of at least ``min_similarity``; classes also join
@@ -176,16 +176,13 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     texts = (rows.join(wanted, "doc_id").groupBy(F.col("doc_id").alias("node"))
              .agg(F.min("text").alias("text")))
     links = similar_pairs(pairs, texts, min_similarity)
-    classes = connected_components(links, "a", "b").select(
-        F.col("node"), F.col("component"))
+    classes = connected_components(links, "a", "b")
     named = (nodes.select("digest", "node").join(classes, "node", "left")
              .select("digest", F.coalesce("component", "node").alias("class_id")))
-    found = (marked.select("doc_id", F.when(F.size("keys") > 0, F.col("digest")).alias("digest"))
-             .join(named, "digest", "left")
-             .select("doc_id", F.when(F.col("doc_id").isNotNull(),
-                                      F.coalesce("class_id", "doc_id")).alias("class_id")))
-    sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return found.join(sizes, "class_id", "left").select("doc_id", "class_id", "class_size")
+    return (marked.select("doc_id", F.when(F.size("keys") > 0, F.col("digest")).alias("digest"))
+            .join(named, "digest", "left")
+            .select("doc_id", F.when(F.col("doc_id").isNotNull(),
+                                     F.coalesce("class_id", "doc_id")).alias("class_id")))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
