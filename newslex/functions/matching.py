@@ -63,3 +63,15 @@ def literal_hits(text, broadcast) -> list[dict]:
                 free = p + len(word)
         out.append({"term": word, "hits": count})
     return out
+
+
+def longest_hits(text, broadcast) -> list[dict]:
+    """For each listed word in ``text``: its occurrences that lie in no occurrence of a longer one."""
+    found = sorted(_occurrences(text or "", _automaton(broadcast)), key=lambda m: (m[0], -len(m[1])))
+    counts: dict[str, int] = {}
+    reach = 0
+    for start, word in found:
+        if start + len(word) > reach:
+            counts[word] = counts.get(word, 0) + 1
+            reach = start + len(word)
+    return [{"term": word, "hits": n} for word, n in counts.items()]

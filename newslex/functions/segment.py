@@ -16,6 +16,7 @@ import regex
 
 _HAN_START = regex.compile(r"\p{Han}")
 _TABLES: dict[str, tuple[dict[str, bool], int]] = {}
+_SETS: dict[str, frozenset[str]] = {}
 
 
 def prefix_table(words) -> tuple[dict[str, bool], int]:
@@ -46,6 +47,15 @@ def cached_table(broadcast) -> tuple[dict[str, bool], int]:
     return found
 
 
+def cached_set(broadcast) -> frozenset[str]:
+    """The terms of a broadcast word list as a set, built once per worker process."""
+    token, words = broadcast.value
+    found = _SETS.get(token)
+    if found is None:
+        found = _SETS[token] = frozenset(words)
+    return found
+
+
 def max_match(run: str, table: dict[str, bool], longest: int) -> list[str]:
     """Forward maximum matching: at each position take the longest word, else one character."""
     out = []
@@ -67,6 +77,35 @@ def max_match(run: str, table: dict[str, bool], longest: int) -> list[str]:
     return out
 
 
+def conflicts(run: str, forward: tuple, backward: tuple) -> list[dict]:
+    """Pieces of a run that maximum matching from its start and from its end cuts differently.
+
+    ``backward`` is the prefix table of the reversed words.
+    """
+    left = max_match(run, *forward)
+    right = [w[::-1] for w in reversed(max_match(run[::-1], *backward))]
+    out = []
+    i = j = at = 0
+    while i < len(left):
+        first, second = [left[i]], [right[j]]
+        a, b = len(left[i]), len(right[j])
+        while a != b:
+            if a < b:
+                i += 1
+                first.append(left[i])
+                a += len(left[i])
+            else:
+                j += 1
+                second.append(right[j])
+                b += len(right[j])
+        if len(first) + len(second) > 2:
+            out.append({"piece": run[at:at + a], "forward": first, "backward": second})
+        at += a
+        i += 1
+        j += 1
+    return out
+
+
 def all_matches(run: str, table: dict[str, bool], longest: int, base: int = 0):
     """Every word occurrence in a Han run (overlaps included), plus each uncovered character.
 
@@ -135,11 +174,11 @@ def scanner(pattern: str):
     return found
 
 
-def overlapping_tokens(text: str, pattern, table: dict[str, bool], longest: int):
-    """(start, term) tokens of lower-cased text under the overlapping segmentation."""
+def overlapping_tokens(text: str, pattern, table: dict[str, bool], longest: int, cut_han: bool = True):
+    """(start, term) tokens of lower-cased text; Han runs stay whole unless ``cut_han``."""
     out = []
     for m in pattern.finditer(text):
-        if m.lastgroup == "han":
+        if cut_han and m.lastgroup == "han":
             out.extend(all_matches(m.group(), table, longest, m.start()))
         else:
             out.append((m.start(), m.group()))

@@ -5,32 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Word lists at most this many rows are broadcast to every task for the
-# exclusion joins; larger ones fall back to a shuffled anti join.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-_SIZES: dict[tuple, int] = {}
-
-
-def bounded_count(df: DataFrame, max_rows: int) -> int:
-    """Row count of ``df`` capped at ``max_rows + 1``, remembered per logical plan."""
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    if key not in _SIZES:
-        _SIZES[key] = df.limit(max_rows + 1).count()
-    return _SIZES[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count shows it has at most ``max_rows`` rows."""
-    n = bounded_count(df, max_rows)
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def drop_terms(tokens: DataFrame, terms: DataFrame, column: str = "term") -> DataFrame:
     """Remove tokens whose ``column`` equals a term of ``terms`` (exact match)."""
     side = terms.select(F.col("term").alias(column)).where(F.col(column).isNotNull()).distinct()
-    return tokens.join(broadcast_if_small(side), on=column, how="left_anti")
+    return tokens.join(side, on=column, how="left_anti")
 
 
 def term_counts(tokens: DataFrame, keys=()) -> DataFrame:

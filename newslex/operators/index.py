@@ -8,7 +8,7 @@ Per-term lists (``posting_lists``) are built only for export and lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FLAT_COLUMNS = ["term", "file", "url", "tf"]
@@ -16,7 +16,7 @@ POSTING = "struct<file:string,url:string,tf:bigint>"
 
 # A ';' ends a posting only after '@' and 1 to 19 digits, so ';' inside URLs survives.
 POSTING_SPLIT = r"(?<=@[0-9]{1,19});"
-POSTING_PIECE = r"(?s)^([^@]*)@(.*)@([0-9]+)$"
+POSTING_PIECE = r"(?s)^([^@]*)@(.*)@([0-9]+)\z"
 
 
 def postings(tokens: DataFrame) -> DataFrame:
@@ -62,11 +62,15 @@ def encode_problems(flat: DataFrame) -> DataFrame:
     return flat.select(*FLAT_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def fits_text() -> Column:
+    """Whether a posting comes back unchanged from the text ``term TAB file@url@n;...``."""
+    return ~(F.col("term").rlike("[\t\r\n]") | F.col("file").rlike("[@\r\n]") | F.col("url").rlike("[\r\n]")
+             | F.concat(F.lit("@"), F.col("url")).rlike("@[0-9]{1,19};"))
+
+
 def encodable(flat: DataFrame) -> DataFrame:
     """Postings the text form can carry (the complement of ``encode_problems``)."""
-    bad = (F.col("term").rlike("[\t\r\n]") | F.col("file").contains("@")
-           | F.col("url").rlike("@[0-9]{1,19};") | F.col("url").rlike("[\r\n]"))
-    return flat.where(~F.coalesce(bad, F.lit(False)))
+    return flat.where(fits_text())
 
 
 def index_lines(flat: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def parse_index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     TAB, no posting, or any posting that is not ``file@url@digits`` with a
     64-bit count.
     """
-    text = F.regexp_replace("line", r"\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     has_tab = F.instr(text, "\t") > 0
     rest = F.expr("substr(_text, instr(_text, '\t') + 1)")
     df = lines.withColumn("_text", text).select(
@@ -96,8 +100,7 @@ def parse_index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     df = df.withColumn("_pieces", F.when(F.col("_rest").isNotNull(), pieces))
 
     def valid(p):
-        count = F.regexp_extract(p, POSTING_PIECE, 3)
-        return p.rlike(POSTING_PIECE) & (F.length(count) <= 19) & count.try_cast("bigint").isNotNull()
+        return p.rlike(POSTING_PIECE) & F.regexp_extract(p, POSTING_PIECE, 3).try_cast("bigint").isNotNull()
 
     ok = F.coalesce((F.size("_pieces") > 0) & F.forall("_pieces", valid), F.lit(False))
     df = df.withColumn("_ok", ok)
@@ -117,8 +120,6 @@ def upsert_files(old: DataFrame, new: DataFrame, files: DataFrame) -> DataFrame:
     Old rows of other files are kept (summed per key); all new rows are
     added. Applying the same batch twice gives the same table.
     """
-    from newslex.operators.counts import broadcast_if_small
-
     reindexed = files.select("file").distinct()
-    kept = old.select(*FLAT_COLUMNS).join(broadcast_if_small(reindexed), "file", "left_anti")
+    kept = old.select(*FLAT_COLUMNS).join(reindexed, "file", "left_anti")
     return merge(kept, new)

@@ -9,7 +9,7 @@
 
 Run splitting, lower-casing and the explode are JVM expressions. Only Han
 runs are handed to Python, in Arrow batches, together with a broadcast word
-list whose size is checked before it is collected.
+list whose size is checked before it is collected. Longer lists are joined.
 """
 
 from __future__ import annotations
@@ -17,16 +17,15 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslex.functions import segment
 from newslex.functions.text import is_han_run, phrases as phrase_split, script_runs
 
-# Largest word list shipped to executors as a broadcast variable. Word lists
-# are user dictionaries (tens of thousands of entries); a list past this size
-# is refused with an explicit error instead of silently flooding executors.
+#: Largest word list that is broadcast. Longer lists are joined with the text
+#: instead, which gives the same tokens.
 MAX_BROADCAST_WORDS = 2_000_000
 
 
@@ -34,41 +33,24 @@ class WordListTooLarge(ValueError):
     pass
 
 
-_COLLECTED: dict[tuple, list[str]] = {}
-_BROADCASTS: dict[tuple, object] = {}
+def collect_terms(terms: DataFrame, column: str = "term") -> list[str]:
+    """Distinct terms of a word list as it is now, sorted.
 
-
-def collect_terms(terms: DataFrame, limit: int | None = None, column: str = "term") -> list[str]:
-    """Distinct terms of a small lexicon table, sorted, with a hard size check.
-
-    Results are remembered per logical plan within the session, so jobs that
-    share a word list read and collect it once.
+    Raises WordListTooLarge if the list has more than MAX_BROADCAST_WORDS terms.
     """
-    limit = MAX_BROADCAST_WORDS if limit is None else limit
-    key = (id(terms.sparkSession), terms.semanticHash(), limit, column)
-    if key in _COLLECTED:
-        return _COLLECTED[key]
-    rows = terms.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise WordListTooLarge(
-            f"word list has more than {limit} entries; raise MAX_BROADCAST_WORDS only if "
-            "executors can hold it")
-    result = sorted(r[0] for r in rows)
-    _COLLECTED[key] = result
-    return result
+    rows = (terms.select(column).where(F.col(column).isNotNull()).distinct()
+            .limit(MAX_BROADCAST_WORDS + 1).collect())
+    if len(rows) > MAX_BROADCAST_WORDS:
+        raise WordListTooLarge(f"the word list has more than {MAX_BROADCAST_WORDS} terms")
+    return sorted(r[0] for r in rows)
 
 
 def broadcast_terms(spark, terms: list[str]):
-    """A broadcast variable holding ``(token, terms)``, shared by jobs that use the same list.
+    """A broadcast variable holding ``(token, terms)``.
 
     Executors cache structures built from the list under the unique token.
     """
-    key = (id(spark.sparkContext), len(terms), hash(tuple(terms)))
-    found = _BROADCASTS.get(key)
-    if found is None:
-        found = spark.sparkContext.broadcast((uuid.uuid4().hex, terms))
-        _BROADCASTS[key] = found
-    return found
+    return spark.sparkContext.broadcast((uuid.uuid4().hex, terms))
 
 
 def han_words(words: DataFrame) -> DataFrame:
@@ -76,117 +58,77 @@ def han_words(words: DataFrame) -> DataFrame:
     return words.where(is_han_run(F.col("term")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    Large inputs are already split by the scan and pass through untouched; a
-    feed stored as a few big row groups would otherwise segment on one core.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def _keep_columns(keep) -> list[Column]:
     return [F.col(c) for c in keep]
 
 
-def _narrow(df: DataFrame, keep, text_col: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in dict.fromkeys([*keep, text_col])])
-
-
 def phrases(df: DataFrame, text_col: str, keep=()) -> DataFrame:
     """One row per whitespace-separated piece of ``text_col``: keep + term."""
     return df.select(*_keep_columns(keep), F.explode(phrase_split(F.col(text_col))).alias("term"))
 
 
-def _fmm_udf(words_bc):
+def _fmm_udf(words_bc, drop_bc):
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def segment_runs(runs: pd.Series) -> pd.Series:
         table, longest = segment.cached_table(words_bc)
-        return runs.map(lambda rs: [] if rs is None else segment.split_runs(rs, table, longest))
+        dropped = segment.cached_set(drop_bc)
+        return runs.map(lambda rs: [] if rs is None else [
+            t for t in segment.split_runs(rs, table, longest) if t not in dropped])
     return segment_runs
 
 
-def best_tokens(lowered: Column, spark, words: DataFrame | None) -> Column:
-    """Array of maximum-matching tokens of lower-cased text.
-
-    With no word list each Han character is its own token and the whole
-    expression stays in the JVM.
-    """
-    if words is None:
-        return script_runs(lowered, single_han=True)
-    terms = collect_terms(han_words(words))
-    if not terms:
-        return script_runs(lowered, single_han=True)
-    return _fmm_udf(broadcast_terms(spark, terms))(script_runs(lowered))
-
-
-def segment_best(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None) -> DataFrame:
-    """Forward-maximum-matching tokens of ``text_col``: keep + pos (1-based) + term.
+def token_arrays(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None,
+                 drop: DataFrame | None = None) -> DataFrame:
+    """Maximum-matching tokens of ``text_col`` as one ordered array per row: keep + tokens.
 
     ``words`` is a table with a ``term`` column (the 'word' role of a
-    lexicon). Null or empty text yields no rows; repeated tokens are kept.
-    A word list too large to broadcast is applied with joins instead
-    (``segment_best_join``).
+    lexicon); without it each Han character is its own token. Terms of
+    ``drop`` are left out. Null or empty text has no tokens. Per-row work
+    (distinct terms, adjacent pairs) then runs on the array, without
+    regrouping tokens by row through a shuffle.
     """
+    lowered = F.lower(F.col(text_col))
+    if words is None and drop is None:
+        return df.select(*_keep_columns(keep), F.coalesce(script_runs(lowered, single_han=True),
+                                                          F.array().cast("array<string>")).alias("tokens"))
     try:
-        tokens = best_tokens(F.lower(F.col(text_col)), df.sparkSession, words)
+        terms = collect_terms(han_words(words)) if words is not None else []
+        dropped = collect_terms(drop) if drop is not None else []
     except WordListTooLarge:
-        return segment_best_join(df, text_col, keep, han_words(words))
-    if words is not None:
-        df = spread(_narrow(df, keep, text_col))
-    exploded = df.select(*_keep_columns(keep), F.posexplode(tokens).alias("pos0", "term"))
-    return exploded.select(*[c for c in exploded.columns if c not in ("pos0", "term")],
-                           (F.col("pos0") + 1).cast("int").alias("pos"), "term")
+        return arrays_by_join(df, text_col, keep, words, drop)
+    spark = df.sparkSession
+    tokens = _fmm_udf(broadcast_terms(spark, terms), broadcast_terms(spark, dropped))
+    return df.select(*_keep_columns(keep), tokens(script_runs(lowered)).alias("tokens"))
 
 
-def token_arrays(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None) -> DataFrame:
-    """Maximum-matching tokens of ``text_col`` kept as one ordered array per row: keep + tokens.
+def segment_best(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None) -> DataFrame:
+    """Forward-maximum-matching tokens of ``text_col``: keep + pos (1-based) + term.
 
-    Per-row work (distinct terms, adjacent pairs, stop filtering) then runs
-    on the array without regrouping tokens by row through a shuffle.
+    Null or empty text yields no rows; repeated tokens are kept.
     """
-    tokens = best_tokens(F.lower(F.col(text_col)), df.sparkSession, words)
-    if words is not None:
-        df = spread(_narrow(df, keep, text_col))
-    return df.select(*_keep_columns(keep), tokens.alias("tokens"))
+    exploded = (token_arrays(df, text_col, keep, words)
+                .select(*_keep_columns(keep), F.posexplode("tokens").alias("_at", "term")))
+    return exploded.select(*_keep_columns(keep), (F.col("_at") + 1).cast("int").alias("pos"), "term")
 
 
-# Stop lists up to this size are inlined as a literal array for per-row
-# filtering of token arrays; larger lists are applied with a join instead.
-MAX_INLINE_STOPS = 50_000
+def two_way_cuts(lowered: Column, spark, words: DataFrame) -> Column:
+    """Passages of Han runs that matching from the left and from the right cuts differently."""
+    forward = broadcast_terms(spark, collect_terms(han_words(words)))
+    backward = broadcast_terms(spark, [w[::-1] for w in forward.value[1]])
 
+    @F.pandas_udf("array<struct<piece: string, forward: array<string>, backward: array<string>>>")
+    def cut(runs: pd.Series) -> pd.Series:
+        tables = segment.cached_table(forward), segment.cached_table(backward)
+        return runs.map(lambda rs: [c for r in (() if rs is None else rs) for c in segment.conflicts(r, *tables)])
 
-def without_terms(arrays: DataFrame, terms: DataFrame, keep, column: str = "tokens") -> DataFrame:
-    """Remove every element of the ``column`` arrays that equals a term of ``terms``."""
-    listed = collect_terms(terms, limit=MAX_INLINE_STOPS) if _small(terms) else None
-    if listed is not None:
-        stops = F.array(*[F.lit(t) for t in listed]).cast("array<string>")
-        return arrays.withColumn(column, F.filter(F.col(column), lambda t: ~F.array_contains(stops, t)))
-    from newslex.operators.counts import drop_terms
-    keyed = arrays.withColumn("_row", F.monotonically_increasing_id())
-    flat = keyed.select("_row", F.posexplode(column).alias("_pos", "term"))
-    kept = drop_terms(flat, terms)
-    regrouped = kept.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("_pos", "term"))).alias("_t"))
-    joined = keyed.drop(column).join(regrouped, "_row", "left")
-    return joined.select(*keep, F.coalesce(F.transform("_t", lambda x: x["term"]),
-                                           F.array().cast("array<string>")).alias(column))
-
-
-def _small(terms: DataFrame) -> bool:
-    from newslex.operators.counts import bounded_count
-    return bounded_count(terms.select("term").distinct(), MAX_INLINE_STOPS) <= MAX_INLINE_STOPS
+    return cut(F.regexp_extract_all(lowered, F.lit(r"\p{IsHan}+"), F.lit(0)))
 
 
 _OVERLAP_TYPE = T.ArrayType(T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("term", T.StringType())]))
 
 
-def _overlap_udf(words_bc, pattern: str):
+def _overlap_udf(words_bc, pattern: str, cut_han: bool = True):
     @F.pandas_udf(_OVERLAP_TYPE)
     def segment_text(texts: pd.Series) -> pd.Series:
         table, longest = segment.cached_table(words_bc)
@@ -196,7 +138,7 @@ def _overlap_udf(words_bc, pattern: str):
             if text is None:
                 return []
             return [{"start": s, "term": t}
-                    for s, t in segment.overlapping_tokens(text, scan, table, longest)]
+                    for s, t in segment.overlapping_tokens(text, scan, table, longest, cut_han)]
         return texts.map(one)
     return segment_text
 
@@ -209,60 +151,91 @@ def segment_overlap(df: DataFrame, text_col: str, keep=(), words: DataFrame | No
     ``mixed`` and ``units`` are optional one-column term tables.
     """
     spark = df.sparkSession
-    word_list = collect_terms(han_words(words)) if words is not None else []
-    mixed_list = collect_terms(mixed) if mixed is not None else []
-    unit_list = collect_terms(units) if units is not None else []
-    pattern = segment.amount_pattern(mixed_list, unit_list)
-    bc = broadcast_terms(spark, word_list)
-    tokens = _overlap_udf(bc, pattern)(F.lower(F.col(text_col)))
-    df = spread(_narrow(df, keep, text_col))
-    exploded = df.select(*_keep_columns(keep), F.explode(tokens).alias("tok"))
-    return exploded.select(*[c for c in exploded.columns if c != "tok"],
-                           F.col("tok.start").alias("start"), F.col("tok.term").alias("term"))
-
-
-def segment_best_join(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None) -> DataFrame:
-    """Forward maximum matching as joins, for word lists too large to broadcast.
-
-    Every substring of a Han run that could be a word (2 up to the longest
-    word length, at every position) is joined with the word table; the
-    longest hit per position is gathered per run (a run is bounded by its
-    text) and walked left to right with ``aggregate``. Gives the same rows as
-    ``segment_best``: keep + pos + term.
-    """
-    longest = words.agg(F.max(F.char_length("term"))).first()[0] or 1
+    lowered = F.lower(F.col(text_col))
+    # Both lists become one pattern, so they must be short enough for the driver.
+    pattern = segment.amount_pattern(collect_terms(mixed) if mixed is not None else [],
+                                     collect_terms(units) if units is not None else [])
+    try:
+        word_list = collect_terms(han_words(words)) if words is not None else []
+    except WordListTooLarge:
+        whole = _overlap_udf(broadcast_terms(spark, []), pattern, cut_han=False)(lowered)
+        return overlaps_by_join(df, whole, keep, han_words(words))
+    tokens = _overlap_udf(broadcast_terms(spark, word_list), pattern)(lowered)
+    return (df.select(*_keep_columns(keep), F.explode(tokens).alias("_token"))
+            .select(*_keep_columns(keep), "_token.start", "_token.term"))
+
+
+def _numbered(df: DataFrame, keep, pieces: Column) -> DataFrame:
+    """Rows with a fixed id ``_row``, written once so that every branch sees the same ids."""
     from newslex.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(df.sparkSession)
-    # Row ids are fixed by writing the numbered rows once, so every branch
-    # below (and any recomputation after a lost executor) sees the same ids.
-    rows = _narrow(df, keep, text_col).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
-    runs = rows.select("_rid", F.posexplode(script_runs(F.lower(F.col(text_col)))).alias("ri", "run"))
-    han = runs.where(is_han_run(F.col("run")) & (F.char_length("run") > 1))
+    return df.select(*_keep_columns(keep), pieces.alias("_pieces"),
+                     F.monotonically_increasing_id().alias("_row")).checkpoint()
+
+
+def _word_hits(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """Where words of the list stand in Han runs: _row, _piece, p (from 1) and w (length).
+
+    Every substring that could be a word is joined with the list.
+    """
+    longest = words.agg(F.max(F.char_length("term"))).first()[0] or 1
     n = F.char_length("run")
-    cand = han.select("_rid", "ri", F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), n), lambda p: F.transform(
-            F.sequence(F.lit(2), F.greatest(F.least(F.lit(longest), n - p + 1), F.lit(2))),
-            lambda w: F.struct(p.alias("p"), w.alias("w"), F.substring(F.col("run"), p, w).alias("piece")))
-    ))).alias("c")).select("_rid", "ri", "c.p", "c.w", "c.piece").where(F.char_length("piece") == F.col("w"))
-    hits = (cand.join(words.select(F.col("term").alias("piece")).distinct(), "piece")
-            .groupBy("_rid", "ri", "p").agg(F.max("w").alias("w")))
-    per_run = hits.groupBy("_rid", "ri").agg(F.map_from_entries(F.collect_list(F.struct("p", "w"))).alias("m"))
-    walked = han.join(per_run, ["_rid", "ri"], "left").select(
-        "_rid", "ri", "run",
-        F.aggregate(F.sequence(F.lit(1), n),
-                    F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<p:int,w:int>>").alias("cuts")),
-                    lambda acc, p: F.when(p == acc["next"], F.struct(
-                        (p + F.coalesce(F.element_at(F.coalesce("m", F.create_map().cast("map<int,int>")), p),
-                                        F.lit(1))).alias("next"),
-                        F.array_append(acc["cuts"], F.struct(p.alias("p"), F.coalesce(
-                            F.element_at(F.coalesce("m", F.create_map().cast("map<int,int>")), p),
-                            F.lit(1)).alias("w"))).alias("cuts"))).otherwise(acc))["cuts"].alias("cuts"))
-    han_tokens = walked.select("_rid", "ri", "run", F.posexplode("cuts").alias("ti", "c")).select(
-        "_rid", "ri", "ti", F.expr("substring(run, c.p, c.w)").alias("term"))
-    other = runs.where(~(is_han_run(F.col("run")) & (F.char_length("run") > 1))).select(
-        "_rid", "ri", F.lit(0).alias("ti"), F.col("run").alias("term"))
-    tokens = han_tokens.unionByName(other)
-    order = Window.partitionBy("_rid").orderBy("ri", "ti")
-    numbered = tokens.withColumn("pos", F.row_number().over(order).cast("int"))
-    return rows.select("_rid", *keep).join(numbered, "_rid").select(*keep, "pos", "term")
+    starts = runs.where(is_han_run(F.col("run"))).select(
+        "_row", "_piece", "run", F.explode(F.sequence(F.lit(1), n)).alias("p"))
+    room = F.least(F.lit(longest), n - F.col("p") + 1)
+    candidates = starts.select("_row", "_piece", "run", "p", F.explode(F.sequence(F.lit(1), room)).alias("w"))
+    return (candidates.withColumn("term", F.expr("substring(run, p, w)"))
+            .join(words.select("term").distinct(), "term").select("_row", "_piece", "p", "w"))
+
+
+def arrays_by_join(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None,
+                   drop: DataFrame | None = None) -> DataFrame:
+    """``token_arrays`` for word lists of any size.
+
+    The longest word at each position of a run is gathered (a run is bounded
+    by its text), and the run is walked from left to right.
+    """
+    rows = _numbered(df, keep, script_runs(F.lower(F.col(text_col)), single_han=words is None))
+    runs = rows.select("_row", F.posexplode("_pieces").alias("_piece", "run"))
+    cuts = F.array(F.col("run"))
+    if words is not None:
+        hits = (_word_hits(runs, han_words(words)).groupBy("_row", "_piece", "p").agg(F.max("w").alias("w"))
+                .groupBy("_row", "_piece").agg(F.map_from_entries(F.collect_list(F.struct("p", "w"))).alias("hits")))
+        runs = runs.join(hits, ["_row", "_piece"], "left")
+
+        def step(done: Column, p: Column) -> Column:
+            width = F.coalesce(F.try_element_at("hits", p), F.lit(1))
+            return F.when(p == done["upto"], F.struct(
+                (p + width).alias("upto"), F.array_append(done["cuts"], F.substring("run", p, width)).alias("cuts"))
+            ).otherwise(done)
+
+        start = F.struct(F.lit(1).alias("upto"), F.array().cast("array<string>").alias("cuts"))
+        cuts = F.when(is_han_run(F.col("run")), F.aggregate(
+            F.sequence(F.lit(1), F.char_length("run")), start, step, lambda done: done["cuts"])).otherwise(cuts)
+    tokens = runs.select("_row", "_piece", F.posexplode(cuts).alias("_cut", "term"))
+    if drop is not None:
+        tokens = tokens.join(drop.select("term").distinct(), "term", "left_anti")
+    arrays = tokens.groupBy("_row").agg(
+        F.array_sort(F.collect_list(F.struct("_piece", "_cut", "term"))).alias("_tokens"))
+    found = F.coalesce(F.transform("_tokens", lambda t: t["term"]), F.array().cast("array<string>"))
+    return rows.join(arrays, "_row", "left").select(*_keep_columns(keep), found.alias("tokens"))
+
+
+def overlaps_by_join(df: DataFrame, pieces: Column, keep, words: DataFrame) -> DataFrame:
+    """``segment_overlap`` for word lists of any size; ``pieces`` holds each Han run whole."""
+    rows = _numbered(df, keep, pieces)
+    runs = rows.select("_row", F.posexplode("_pieces").alias("_piece", "piece")).select(
+        "_row", "_piece", "piece.start", F.col("piece.term").alias("run"))
+    hits = _word_hits(runs, words).groupBy("_row", "_piece").agg(F.collect_list(F.struct("p", "w")).alias("hits"))
+    places = F.sequence(F.lit(1), F.char_length("run"))
+    alone = F.filter(places, lambda p: ~F.exists(
+        F.coalesce("hits", F.array().cast("array<struct<p:int,w:int>>")),
+        lambda h: (h["p"] <= p) & (p < h["p"] + h["w"])))
+    spans = F.concat(F.coalesce("hits", F.array().cast("array<struct<p:int,w:int>>")),
+                     F.transform(alone, lambda p: F.struct(p.alias("p"), F.lit(1).alias("w"))))
+    whole = F.array(F.struct(F.lit(1).alias("p"), F.char_length("run").alias("w")))
+    tokens = (runs.join(hits, ["_row", "_piece"], "left")
+              .select("_row", "start", "run", F.explode(F.when(is_han_run(F.col("run")), spans).otherwise(whole)).alias("s"))
+              .select("_row", (F.col("start") + F.col("s.p") - 1).alias("start"), F.expr("substring(run, s.p, s.w)").alias("term")))
+    return rows.drop("_pieces").join(tokens, "_row").select(*_keep_columns(keep), "start", "term")

@@ -10,15 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newslex.operators.counts import drop_terms
-from newslex.operators.tokens import segment_best, spread, token_arrays, without_terms
+from newslex.operators.tokens import segment_best, token_arrays
 from newslex.sources import lexicon as lex
 from newslex.sources.news import parse_news
 from newslex.sources.tables import read_table
 
 
 def lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw line table, spread over the cores when stored as a few large row groups."""
-    return spread(read_table(spark, data_dir, table))
+    """A raw line table, dealt out over the cores if its scan has fewer tasks than that.
+
+    Only the scan is planned for this. Large tables are split by the scan and
+    pass through; a small one in a single row group would keep one core busy.
+    """
+    scan = read_table(spark, data_dir, table)
+    cores = spark.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def news6(spark: SparkSession, data_dir: str, mode: str = "drop") -> DataFrame:
@@ -85,4 +91,5 @@ def title_arrays(spark: SparkSession, data_dir: str, keep=("path", "offset")) ->
 
 def content_arrays(spark: SparkSession, data_dir: str, keep=("path", "offset")) -> DataFrame:
     """Each headline row with its title tokens minus stop terms, as an array."""
-    return without_terms(title_arrays(spark, data_dir, keep), stop_terms(spark, data_dir), keep)
+    return token_arrays(news6(spark, data_dir), "title", keep, words(spark, data_dir),
+                        drop=stop_terms(spark, data_dir))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslex.functions.text import escape_regex, valid_date, valid_event_time
-from newslex.operators.tokens import collect_terms, segment_best
+from newslex.operators.tokens import collect_terms, segment_best, two_way_cuts
 
-from newslex.operators.counts import (broadcast_if_small, by_frequency, drop_terms, freq_first,
+from newslex.operators.counts import (by_frequency, drop_terms, freq_first,
                                       more_than, term_counts)
 from newslex.plans import common, sql_parts
+from newslex.sources.lexicon import role_terms
 from newslex.sources.news import NEWS_COLUMNS
 from newslex.session import ensure_checkpoint_dir, work_dir
 from newslex.sources.store import TableStore
@@ -57,12 +58,33 @@ def stop_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many title tokens each stop word removes (0 when it never occurs)."""
     stops = common.stop_terms(spark, data_dir)
     tokens = common.title_tokens(spark, data_dir, keep=())
-    hits = tokens.join(broadcast_if_small(stops), "term", "left_semi").groupBy("term").agg(
+    hits = tokens.join(stops, "term", "left_semi").groupBy("term").agg(
         F.count(F.lit(1)).alias("hits"))
     out = stops.join(hits, "term", "left").select("term", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"))
     return out.orderBy(F.col("hits").desc(), F.col("term"))
 
 
+def lexicon_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline words whose counts change once the user words are added: term, freq_before, freq_after."""
+    news = common.news6(spark, data_dir)
+    tree_words = role_terms(common.tree_lexicon(spark, data_dir), "word")
+    before = term_counts(segment_best(news, "title", (), tree_words)).withColumnRenamed("freq", "before")
+    after = term_counts(segment_best(news, "title", (), common.words(spark, data_dir))).withColumnRenamed("freq", "after")
+    both = before.join(after, "term", "full").select(
+        "term", F.coalesce("before", F.lit(0)).cast("bigint").alias("freq_before"),
+        F.coalesce("after", F.lit(0)).cast("bigint").alias("freq_after"))
+    change = F.abs(F.col("freq_after") - F.col("freq_before"))
+    return both.where(change > 0).orderBy(change.desc(), "term")
+
+
+def segmentation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline passages that are cut differently from the left and from the right, most frequent first."""
+    cuts = two_way_cuts(F.lower("title"), spark, common.words(spark, data_dir))
+    found = common.news6(spark, data_dir).select(F.explode(cuts).alias("c")).select("c.*")
+    return (found.groupBy("piece", "forward", "backward").agg(F.count(F.lit(1)).alias("freq"))
+            .orderBy(F.col("freq").desc(), "piece"))
+
+
 TITLE_WORD_COUNT_SQL = f"""{sql_parts.CONTENT_TOKENS}
 SELECT CAST(count(*) AS BIGINT) AS freq, term FROM content
 GROUP BY term HAVING count(*) > 2
@@ -85,15 +107,15 @@ def title_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf-idf of content words per URL; a URL's text is its set of distinct titles."""
     news = common.news6(spark, data_dir)
     docs = news.select("url", "title").distinct()
-    n_docs = news.select("url").distinct().count()
+    n_docs = docs.agg(F.count_distinct("url").alias("n_docs"))
     tokens = drop_terms(
         segment_best(docs, "title", ("url",), common.words(spark, data_dir)),
         common.stop_terms(spark, data_dir))
     tf = tokens.groupBy("url", "term").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return (tf.join(df, "term")
+    return (tf.join(df, "term").join(F.broadcast(n_docs))  # one row
             .select("url", "term", "tf", "df",
-                    (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("tfidf")))
+                    (F.col("tf") * F.log(F.col("n_docs") / F.col("df"))).alias("tfidf")))
 
 
 def _top_k(counts: DataFrame, key: str, k: int) -> DataFrame:
@@ -133,29 +155,22 @@ def term_pair_cooccurrence(spark: SparkSession, data_dir: str, m: int = 3) -> Da
 
 
 def pair_counts(arrays: DataFrame, m: int) -> DataFrame:
-    distinct = F.array_sort(F.array_distinct("tokens"))
-    pairs = F.flatten(F.transform(
-        distinct, lambda a, i: F.transform(F.slice(distinct, i + 2, F.size(distinct)),
-                                           lambda b: F.struct(a.alias("term_a"), b.alias("term_b")))))
-    exploded = arrays.select(F.explode(pairs).alias("p"))
-    counted = exploded.groupBy(F.col("p.term_a").alias("term_a"), F.col("p.term_b").alias("term_b")).agg(
-        F.count(F.lit(1)).alias("lines"))
+    """Pairs of distinct terms that share a row, with the number of rows, if at least ``m``."""
+    # Two explodes keep the sorted terms out of nested lambdas, where they would be sorted again for each term.
+    terms = arrays.select(F.array_sort(F.array_distinct("tokens")).alias("terms"))
+    first = terms.select("terms", F.posexplode("terms").alias("at", "term_a"))
+    pairs = first.select("term_a", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("term_b"))
+    counted = pairs.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("lines"))
     return counted.where(F.col("lines") >= m)
 
 
 def title_bigram_counts(spark: SparkSession, data_dir: str, m: int = 3) -> DataFrame:
     """Adjacent token pairs of titles, neither a stop word, occurring at least ``m`` times."""
-    arrays = common.title_arrays(spark, data_dir, keep=())
-    stops = collect_terms(common.stop_terms(spark, data_dir))
-    stop_arr = F.array(*[F.lit(t) for t in stops]).cast("array<string>")
-    toks = F.col("tokens")
-    pairs = F.arrays_zip(F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))),
-                         F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))))
-    pairs = F.when(F.size(toks) >= 2, pairs).otherwise(F.array())
-    exploded = arrays.select(F.explode(pairs).alias("p")).select(
-        F.col("p").getField("0").alias("first"), F.col("p").getField("1").alias("second"))
-    kept = exploded.where(~F.array_contains(stop_arr, F.col("first"))
-                          & ~F.array_contains(stop_arr, F.col("second")))
+    tokens = common.title_arrays(spark, data_dir, keep=())
+    first = tokens.select("tokens", F.posexplode("tokens").alias("at", "first"))
+    pairs = first.select("first", F.get("tokens", F.col("at") + 1).alias("second")).where(F.col("second").isNotNull())
+    stops = common.stop_terms(spark, data_dir)
+    kept = drop_terms(drop_terms(pairs, stops, "first"), stops, "second")
     counted = kept.groupBy("first", "second").agg(F.count(F.lit(1)).alias("freq"))
     return counted.where(F.col("freq") >= m)
 
@@ -189,7 +204,7 @@ def new_word_candidates(spark: SparkSession, data_dir: str, m: int = 20) -> Data
             "[" + "".join(escape_regex(c) for c in stop_chars) + "]"))
     counted = ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= m)
     known = common.words(spark, data_dir).select(F.col("term").alias("ngram"))
-    out = counted.join(broadcast_if_small(known), "ngram", "left_anti")
+    out = counted.join(known, "ngram", "left_anti")
     return out.select("ngram", F.char_length("ngram").cast("int").alias("n"), "freq").orderBy(
         F.col("freq").desc(), F.col("ngram"))
 
@@ -307,14 +322,14 @@ def title_count_incremental(spark: SparkSession, data_dir: str, store_dir: str |
                       "files": files.where(F.col("modified") < limit).select("path")})
     before = store.read("counts")
     seen = store.read("files")
-    fresh = tokens.join(broadcast_if_small(seen), "path", "left_anti")
+    fresh = tokens.join(seen, "path", "left_anti")
     added = term_counts(fresh)
     totals = (before.withColumnRenamed("freq", "freq_before")
               .join(added.withColumnRenamed("freq", "freq_added"), "term", "full")
               .select("term", F.coalesce("freq_before", F.lit(0)).cast("bigint").alias("freq_before"),
                       F.coalesce("freq_added", F.lit(0)).cast("bigint").alias("freq_added")))
     totals = totals.withColumn("freq", F.col("freq_before") + F.col("freq_added"))
-    new_files = files.select("path").join(broadcast_if_small(seen), "path", "left_anti")
+    new_files = files.select("path").join(seen, "path", "left_anti")
     version = store.commit({"counts": totals.select("term", "freq").where(F.col("freq") > 0),
                             "report": totals,
                             "files": seen.unionByName(new_files)})

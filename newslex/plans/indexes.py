@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslex.operators import index as ix
-from newslex.operators.counts import broadcast_if_small, drop_terms
+from newslex.operators.counts import drop_terms
 from newslex.operators.tokens import (broadcast_terms, collect_terms, phrases, segment_best,
-                                      spread, token_arrays)
+                                      token_arrays)
+from newslex.session import work_dir
+from newslex.sources.store import TableStore
 from newslex.plans import common, sql_parts
 from newslex.sources import lexicon as lex
 
@@ -57,20 +59,63 @@ def postings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return previous_postings(spark, data_dir)[1]
 
 
-def index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier index plus current word postings, tf summed per exact (term, file, url)."""
     return ix.merge(postings_read(spark, data_dir), word_postings(spark, data_dir))
 
 
-def index_upsert_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier index with the postings of every file of the current feed replaced."""
+def _stored(spark: SparkSession, index: DataFrame, store_dir: str | None) -> DataFrame:
+    """The index as the new current version of a store; readers see the old one until it is complete."""
+    store = TableStore(spark, store_dir or work_dir(spark, "index"))
+    return store.read("index", store.commit({"index": index}))
+
+
+def index_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The merged index, stored as a typed table in ``store_dir``."""
+    return _stored(spark, merged_postings(spark, data_dir), store_dir)
+
+
+def index_upsert_files(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Earlier index with the postings of every file of the current feed replaced, stored in ``store_dir``.
+
+    The earlier index is the store's current one, or the exported text if the
+    store is new. A run that stops midway leaves the old index in place, and a
+    rerun gives the same table.
+    """
+    store_dir = store_dir or work_dir(spark, "index")
+    earlier = TableStore(spark, store_dir).read("index")
     files = common.news5(spark, data_dir).select("file")
-    return ix.upsert_files(postings_read(spark, data_dir), word_postings(spark, data_dir), files)
+    updated = ix.upsert_files(postings_read(spark, data_dir) if earlier is None else earlier,
+                              word_postings(spark, data_dir), files)
+    return _stored(spark, updated, store_dir)
 
 
 def index_encode_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged postings that the text index format cannot hold, with the reason."""
-    return ix.encode_problems(index_merge(spark, data_dir))
+    return ix.encode_problems(merged_postings(spark, data_dir))
+
+
+def index_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The merged index as text lines, with the postings that text cannot hold stored beside it.
+
+    Writes ``lines`` (text, in term order) and ``rejected`` (Parquet: term,
+    file, url, tf) into ``out_dir``. Returns one row per term: its line, or
+    null, and its numbers of written and rejected postings.
+    """
+    out_dir = out_dir or work_dir(spark, "index-text")
+    merged_postings(spark, data_dir).withColumn("fits", ix.fits_text()).write.parquet(f"{out_dir}/postings")
+    flat = spark.read.parquet(f"{out_dir}/postings")
+    flat.where(~F.col("fits")).drop("fits").write.parquet(f"{out_dir}/rejected")
+    posting = F.when(F.col("fits"), F.struct("file", "url", "tf"))
+    lists = flat.groupBy("term").agg(F.array_sort(F.collect_list(posting)).alias("postings"),
+                                     F.count_if(~F.col("fits")).alias("rejected"))
+    text = F.array_join(F.transform("postings", lambda p: F.concat_ws("@", p["file"], p["url"], p["tf"])), ";")
+    size = F.size("postings")
+    terms = lists.orderBy("term").select(
+        "term", F.when(size > 0, F.concat("term", F.lit("\t"), text)).alias("line"),
+        size.cast("bigint").alias("written"), "rejected")
+    terms.where(F.col("line").isNotNull()).select("line").write.text(f"{out_dir}/lines")
+    return terms
 
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +136,7 @@ def user_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def ext_word_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of each user word in the word index; words never found get one empty row."""
     query = user_words(spark, data_dir)
-    found = word_postings(spark, data_dir).join(broadcast_if_small(query), "term", "inner")
+    found = word_postings(spark, data_dir).join(query, "term", "inner")
     missing = query.join(found.select("term").distinct(), "term", "left_anti").select(
         "term", F.lit(None).cast("string").alias("file"), F.lit(None).cast("string").alias("url"),
         F.lit(0).cast("bigint").alias("tf"))
@@ -117,7 +162,7 @@ def ext_word_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     news = common.news5(spark, data_dir).select("path", "offset", "url", "title")
     arrays = token_arrays(news, "title", ("path", "offset", "url", "title"),
                           common.words(spark, data_dir))
-    found = spread(arrays).select(
+    found = arrays.select(
         "path", "offset", "url", "tokens",
         F.explode(_substring_hits(broadcast_terms(spark, words))(F.lower("title"))).alias("m"))
     return found.select(F.col("m.term").alias("term"), "path", "offset", "url",

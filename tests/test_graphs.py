@@ -55,3 +55,66 @@ def test_textrank_matches_direct_iteration(spark, tmp_path):
     assert all(abs(got[t] - score[t]) < 1e-9 for t in score)
     pairs = {(r.term_a, r.term_b): r.lines for r in headlines.term_pair_cooccurrence(spark, folder, m=1).collect()}
     assert pairs == weight
+
+
+def test_components_follow_long_chains(spark):
+    from newslex.operators.components import connected_components
+
+    links = [(i, i + 1) for i in range(300)] + [(1000 + i, 1000) for i in range(50)] + [(7, 7), (2000, 2000)]
+    edges = spark.createDataFrame(links, "a bigint, b bigint")
+    got = {r.node: r.component for r in connected_components(edges, "a", "b").collect()}
+    assert got == {**{i: 0 for i in range(301)}, **{1000 + i: 1000 for i in range(50)}}
+    assert connected_components(edges.limit(0), "a", "b").count() == 0
+
+
+def test_similar_stocks_break_ties_by_code(spark, tmp_path, monkeypatch):
+    from fractions import Fraction
+
+    counts = [(f"sz{i:02}", term, 1 + i % 3 * (j % 2)) for i in range(12) for j, term in enumerate("abcdef") if (i + j) % 4]
+    monkeypatch.setattr(graphs, "stock_term_counts",
+                        lambda *_: spark.createDataFrame(counts, "code string, term string, freq bigint"))
+    vectors = {}
+    for code, term, freq in counts:
+        vectors.setdefault(code, {})[term] = freq
+    want = []
+    for a, x in vectors.items():
+        scored = sorted((-Fraction(sum(f * y.get(t, 0) for t, f in x.items()) ** 2, sum(f * f for f in y.values())), b)
+                        for b, y in vectors.items() if b != a)
+        want += [(a, i + 1, b) for i, (score, b) in enumerate(scored[:5]) if score]
+    got = graphs.stock_similarity_topk(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r)[:3] for r in got) == sorted(want)
+
+
+def test_near_duplicate_titles_equal_all_pairs(spark, tmp_path):
+    import random
+
+    rng = random.Random(1)
+    titles = []
+    for _ in range(25):
+        # Made-up titles of single Han characters, with near copies.
+        title = "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(rng.choice([8, 30, 60])))
+        for _ in range(rng.randint(1, 4)):
+            titles.append(title)
+            at = rng.randrange(len(title))
+            title = title[:at] + chr(0x5000 + rng.randrange(300)) + title[at + rng.randint(0, 1):]
+    titles += titles[:5]
+    rows = [_line(i, t, f"http://n.example/{i:03}") for i, t in enumerate(titles)]
+    folder = write_tables(spark, tmp_path, news6=rows, dict_files=DICTS)
+    sets = [{t[i:i + 3] for i in range(len(t) - 2)} for t in titles]
+    want = {(f"http://n.example/{i:03}", f"http://n.example/{j:03}")
+            for i in range(len(sets)) for j in range(i + 1, len(sets))
+            if len(sets[i] & sets[j]) >= 0.9 * len(sets[i] | sets[j])}
+    got = [(r.url_a, r.url_b) for r in graphs.near_duplicate_titles(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and len(want) > 5
+
+
+def test_terms_of_like_contexts_have_like_vectors(spark):
+    from newslex.plans.models import embed_terms
+
+    rows = [([a, x, b],) for x in ("red", "blue") for a in ("paint", "bright") for b in ("wall", "car")] * 3
+    rows += [([a, x, b],) for x in ("bank", "fund") for a in ("rich", "closed") for b in ("money", "rate")] * 3
+    vectors = {r.term: r.vector for r in embed_terms(spark.createDataFrame(rows, "tokens array<string>")).collect()}
+    dot = {(a, b): sum(x * y for x, y in zip(vectors[a], vectors[b], strict=True))
+           for a in ("red", "bank") for b in ("blue", "fund")}
+    assert len(vectors) == 12
+    assert min(dot["red", "blue"], dot["bank", "fund"]) > 0.9 > 0.6 > max(dot["red", "fund"], dot["bank", "blue"])

@@ -29,3 +29,29 @@ def test_large_word_lists_fall_back_to_joins(spark, monkeypatch):
     joined = sorted(map(tuple, tk.segment_best(texts, "t", ("id",), words).collect()))
     assert joined == broadcast
     assert (1, 1, "净利润") in joined and (2, 4, "1.2") not in joined
+
+
+def test_overlaps_and_arrays_of_large_lists_equal_broadcast_ones(spark, monkeypatch):
+    from newslex.operators import tokens as tk
+    # Made-up lines with overlapping words, amounts and a mixed word.
+    texts = spark.createDataFrame([(1, "净利润增长3.5%亿元 T恤市场"), (2, "研究生命研究生命 3亿元"), (3, None), (4, "")],
+                                  "id int, t string")
+    words = spark.createDataFrame([(w,) for w in ["净利", "净利润", "利润", "增长", "研究", "研究生", "生命"]], "term string")
+    lists = [spark.createDataFrame([(w,)], "term string") for w in ("t恤", "亿元", "增长")]
+
+    def results():
+        yield sorted(map(tuple, tk.segment_overlap(texts, "t", ("id",), words, *lists[:2]).collect()))
+        yield sorted(map(tuple, tk.token_arrays(texts, "t", ("id",), words, drop=lists[2]).collect()))
+
+    broadcast = list(results())
+    monkeypatch.setattr(tk, "MAX_BROADCAST_WORDS", 5)
+    assert list(results()) == broadcast
+    assert (1, 0, "净利") in broadcast[0] and broadcast[1][2:] == [(3, []), (4, [])]
+
+
+def test_rewritten_word_list_is_read_again(spark, tmp_path):
+    texts = spark.createDataFrame([("研究生命",)], "t string")
+    for word, cut in (("研究生", ["研究生", "命"]), ("生命", ["研", "究", "生命"])):
+        spark.createDataFrame([(word,)], "term string").write.mode("overwrite").parquet(f"{tmp_path}/words")
+        words = spark.read.parquet(f"{tmp_path}/words")
+        assert [r.term for r in segment_best(texts, "t", (), words).orderBy("pos").collect()] == cut
