@@ -26,6 +26,8 @@ STATES = 8
 #: Texts are read in pieces of this many bytes, many of them side by side.
 PIECE = 96
 SIDE_BY_SIDE = 4096
+#: Shorter texts are filled up with spaces, in training as in use.
+FILLER = ord(" ")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -109,7 +111,7 @@ class LanguageModel:
         for i in range(0, len(text), SIDE_BY_SIDE):
             part = slice(i, i + SIDE_BY_SIDE)
             inside = steps < length[part]
-            _, chances = self.positions(np.where(inside, data[start[part] + steps], 0))
+            _, chances = self.positions(np.where(inside, data[start[part] + steps], FILLER))
             summed = np.einsum("tcn,tn->nc", chances, inside.astype(np.float32))
             for c in range(sums.shape[1]):
                 sums[:, c] += np.bincount(text[part], summed[:, c], len(texts))
@@ -118,7 +120,11 @@ class LanguageModel:
 
 def train(texts: list[str], languages: list[str], steps: int = 300, batch: int = 128, rate: float = 0.03,
           seed: int = 7) -> LanguageModel:
-    """Fit a model to passages and their languages by Adam."""
+    """Fit a model to passages and their languages by Adam.
+
+    In each step some of the passages are cut short, so that texts of a few
+    words are learned as well.
+    """
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
     model = LanguageModel(names, Gru(rng), Gru(rng),
@@ -130,9 +136,11 @@ def train(texts: list[str], languages: list[str], steps: int = 300, batch: int =
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     for step in range(1, steps + 1):
         chosen = rng.integers(0, data.shape[1], batch)
-        x, traces = data[:, chosen], ([], [])
+        length = np.where(rng.random(batch) < 0.5, rng.integers(6, PIECE, batch), PIECE)
+        inside = np.arange(PIECE)[:, None] < length
+        x, traces = np.where(inside, data[:, chosen], FILLER), ([], [])
         states, chances = model.positions(x, traces)
-        slope = (chances - truth[:, chosen]) / x.size
+        slope = (chances - truth[:, chosen]) * (inside / length / batch)[:, None].astype(np.float32)
         by_states = np.einsum("cs,tcn->tsn", model.output, slope)
         gradients = [*model.forwards.gradients(x, traces[0], by_states[:, :STATES]),
                      *model.backwards.gradients(x[::-1], traces[1], by_states[::-1, STATES:2 * STATES]),
