@@ -51,14 +51,12 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-9
     """Probability of good quality for each pattern of votes, by expectation maximisation.
 
     ``patterns`` has one row per distinct pattern and ``counts`` its number of
-    texts. The start is each pattern's share of good votes, which also fixes
-    which of the two classes is the good one. Every rule is assumed to vote
-    right more often than not at the start, and votes are taken as independent
-    within a class.
+    texts. The start is that every bad vote probably tells a bad text, which
+    also fixes which of the two classes is the good one; the estimates then
+    show which rules deserve it. Votes are taken as independent within a class.
     """
     cast = np.stack([(patterns == v) for v in (ABSTAIN, BAD, GOOD)], axis=2).astype(float)
-    good, bad = cast[:, :, GOOD].sum(axis=1), cast[:, :, BAD].sum(axis=1)
-    chance = (good + 1) / (good + 3 * bad + 2)
+    chance = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
     while True:
         weight = np.stack([counts * (1 - chance), counts * chance])
         prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
