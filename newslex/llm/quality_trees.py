@@ -119,7 +119,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     known = labels.select(id_col, F.col(label_col).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     sample = (described.join(known, id_col).orderBy(F.xxhash64(F.col(id_col)), "label")
               .limit(max_training_rows).select("features", "label").collect())
-    x = np.array([r["features"] for r in sample], float).reshape(len(sample), -1)
+    x = np.array([r["features"] for r in sample], float) if sample else np.zeros((0, 1))
     trees = train(x, np.array([r["label"] for r in sample], float))
 
     def score(batches):

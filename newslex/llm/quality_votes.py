@@ -24,12 +24,13 @@ GOOD, BAD, ABSTAIN = 2, 1, 0
 RULES = {
     "word_length": ((3, 15), (2, 25)),
     "symbols": ((0, 0.02), (0, 0.1)),
-    "dup_lines": ((0, 0.1), (0, 0.3)),
+    "dup_lines": ((0, 0.1), (0, 0.5)),
     "repeat_words": ((0, 0.1), (0, 0.3)),
     "capitals": ((0, 0.2), (0, 0.5)),
-    "letters": ((0.85, 1.5), (0.6, 2)),
+    "letters": ((0.85, 1.5), (0.7, 2)),
     "marks": ((0, 0.05), (0, 0.2)),
     "same_words": ((0, 0.05), (0, 0.2)),
+    "bare_words": ((0, 0.1), (0, 0.2)),
 }
 
 MIN_WORDS = 50
@@ -53,14 +54,16 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-9
     ``patterns`` has one row per distinct pattern and ``counts`` its number of
     texts. The start is that every bad vote probably tells a bad text, which
     also fixes which of the two classes is the good one; the estimates then
-    show which rules deserve it. Votes are taken as independent within a class.
+    show which rules deserve it. Votes are taken as independent within a class,
+    and a rule that abstains says nothing.
     """
-    cast = np.stack([(patterns == v) for v in (ABSTAIN, BAD, GOOD)], axis=2).astype(float)
+    cast = np.stack([(patterns == v) for v in (BAD, GOOD)], axis=2).astype(float)
     chance = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
     while True:
         weight = np.stack([counts * (1 - chance), counts * chance])
         prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
-        ratio = (np.einsum("cp,prv->crv", weight, cast) + 1) / (weight.sum(axis=1)[:, None, None] + 3)
+        ratio = np.einsum("cp,prv->crv", weight, cast) + 1
+        ratio /= ratio.sum(axis=2, keepdims=True)
         logs = np.log(prior)[:, None] + np.einsum("crv,prv->cp", np.log(ratio), cast)
         new = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
         if np.abs(new - chance).max(initial=0) < tolerance:

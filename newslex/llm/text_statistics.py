@@ -10,7 +10,8 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-          "n_capitals", "n_letters", "n_digits", "n_stops", "n_marks", "n_short_words", "n_same_words")
+          "n_capitals", "n_letters", "n_digits", "n_stops", "n_marks", "n_short_words", "n_same_words",
+          "n_bare_words")
 
 
 def _table(characters: str | range) -> np.ndarray:
@@ -49,9 +50,9 @@ def text_statistics(texts: list[str]) -> dict[str, np.ndarray]:
     """One array per name in COUNTS, with one entry per text.
 
     Words are runs without ASCII white space. ``n_repeat_words`` counts the
-    words in runs of three that occur at least twice in the text, and
-    ``n_same_words`` those equal to the word before. A text without words has
-    zeros.
+    words in runs of three that occur at least twice in the text,
+    ``n_same_words`` those equal to the word before and ``n_bare_words`` those
+    without a letter. A text without words has zeros.
     """
     words = read_words(texts)
     n = len(texts)
@@ -72,6 +73,8 @@ def text_statistics(texts: list[str]) -> dict[str, np.ndarray]:
     in_word[words.start] += 1
     in_word[words.end] -= 1
     in_word = np.cumsum(in_word[:-1], dtype=np.int8).astype(bool)
+    letters = np.concatenate([[0], np.cumsum(LETTER[data], dtype=np.int64)])
+    bare = letters[words.end] == letters[words.start]
     return {
         "n_words": words.count,
         "word_chars": per_text(in_word & FIRST_BYTE[data]),
@@ -86,6 +89,7 @@ def text_statistics(texts: list[str]) -> dict[str, np.ndarray]:
         "n_marks": per_text(MARK[data]),
         "n_short_words": np.bincount(words.owner[words.end - words.start <= 2], minlength=n),
         "n_same_words": np.bincount(words.owner[1:][same], minlength=n),
+        "n_bare_words": np.bincount(words.owner[bare], minlength=n),
     }
 
 
@@ -106,4 +110,5 @@ def shares(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         "marks": counts["n_marks"] / words,
         "short_words": counts["n_short_words"] / words,
         "same_words": counts["n_same_words"] / words,
+        "bare_words": counts["n_bare_words"] / words,
     }
