@@ -11,6 +11,7 @@ or skipping one, and every job can run continuously or, with
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,30 +84,22 @@ def title_word_count(spark: SparkSession, landing: str, dict_lines: DataFrame, w
 
 def word_index(spark: SparkSession, landing: str, dict_lines: DataFrame, work: str,
                available_now: bool = True) -> DataFrame:
-    """Flat word index (term, file, url, tf) merged batch by batch into a stored table.
+    """Flat word index (term, file, url, tf), kept current by adding each batch's postings.
 
-    The running sums are streaming state (update mode); each batch replaces
-    the changed keys of the stored index with their new totals, so replaying
-    a batch after a restart leaves the same table.
+    A batch writes its own postings to ``<work>/index/batch_id=n`` and touches
+    nothing else; replayed after a restart, it replaces just that part. Reading
+    the index sums the parts.
     """
     words, stops = _lexicons(dict_lines)
     news = parse_news(feed_stream(spark, landing), "five", "drop")
-    tokens = drop_terms(segment_best(news, "title", ("file", "url"), words), stops)
-    sums = tokens.groupBy("term", "file", "url").agg(F.count(F.lit(1)).alias("tf"))
-    store = TableStore(spark, os.path.join(work, "index"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*ix.FLAT_COLUMNS)
-        current = store.read("postings")
-        if current is not None:
-            kept = current.join(changed.select("term", "file", "url"), ["term", "file", "url"], "left_anti")
-            changed = kept.unionByName(changed)
-        store.commit({"postings": changed})
-
-    q = _start(sums.writeStream.outputMode("update").foreachBatch(merge),
-               os.path.join(work, "checkpoint"), available_now)
-    _run([q], available_now)
-    return store.read("postings")
+    index = os.path.join(work, "index")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tokens = drop_terms(segment_best(batch, "title", ("file", "url"), words), stops)
+        ix.postings(tokens).write.mode("overwrite").parquet(os.path.join(index, f"batch_id={batch_id}"))
+
+    _run([_start(news.writeStream.foreachBatch(add), os.path.join(work, "checkpoint"), available_now)], available_now)
+    return ix.merge(spark.read.parquet(index))
 
 
 def _timed_rows(spark: SparkSession, landing: str) -> DataFrame:
@@ -121,71 +114,82 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _hourly_windows(spark: SparkSession, landing: str, work: str, lateness_hours: float,
-                    aggregate, available_now: bool) -> None:
-    """Run a per-hour aggregation with a per-batch watermark and exactly-once deltas.
-
-    Before micro-batch ``n`` the watermark is the largest event time of
-    batches before ``n`` minus ``lateness_hours``; rows whose hour window ends
-    at or before it are dropped and counted. Each batch writes its window
-    counts to ``<work>/deltas/batch_id=n`` and its largest event time and
-    dropped-row count to ``<work>/meta/batch_id=n``; a batch replayed after a
-    restart overwrites its own folders, so nothing is counted twice and the
-    state never grows past one small row per batch.
+                    count, total, available_now: bool) -> DataFrame:
+    """Hourly windows with a watermark that moves from batch to batch.
+
+    The watermark is the largest event time of earlier batches minus
+    ``lateness_hours``; rows whose window ends at or before it are dropped and
+    counted. ``count`` turns the rows of a batch into partial counts with a
+    ``window_start``, and ``total`` adds such counts up. A batch writes
+
+    * ``<work>/deltas/batch_id=n``: its partial counts,
+    * ``<work>/final/batch_id=n``: the windows that its watermark completes,
+    * ``<work>/meta/batch_id=n``: its largest event time and dropped rows.
+
+    Replayed after a restart, it replaces just these parts, so nothing counts
+    twice. Returns the final windows with those still open at the end of the
+    input, each once.
     """
-    meta_path = os.path.join(work, "meta")
+    deltas, final, meta = (os.path.join(work, name) for name in ("deltas", "final", "meta"))
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    lateness = dt.timedelta(hours=lateness_hours)
+
+    def newest(batches: int) -> dt.datetime | None:
+        """Largest event time of the first ``batches`` batches."""
+        if not _exists(spark, meta):
+            return None
+        return spark.read.parquet(meta).where(F.col("batch_id") < batches).agg(F.max("max_event")).first()[0]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        mark = None
-        if _exists(spark, meta_path):
-            earlier = spark.read.parquet(meta_path).where(F.col("batch_id") < batch_id)
-            top = earlier.agg(F.max("max_event")).first()[0]
-            if top is not None:
-                mark = F.lit(top) - F.expr(f"INTERVAL {int(lateness_hours * 3600)} SECONDS")
+        before = newest(batch_id)
         window_end = hour_start(F.col("event_time")) + F.expr("INTERVAL 1 HOUR")
-        keep = F.lit(True) if mark is None else window_end > mark
-        flagged = batch.withColumn("_keep", keep)
-        aggregate(flagged.where(F.col("_keep")).drop("_keep")).write.mode("overwrite").parquet(
-            os.path.join(work, "deltas", f"batch_id={batch_id}"))
-        stats = flagged.agg(F.max("event_time").alias("max_event"),
-                            F.count_if(~F.col("_keep")).alias("dropped"))
-        stats.write.mode("overwrite").parquet(os.path.join(meta_path, f"batch_id={batch_id}"))
-
-    q = _start(_timed_rows(spark, landing).writeStream.foreachBatch(apply),
-               os.path.join(work, "checkpoint"), available_now)
-    _run([q], available_now)
+        in_time = F.lit(True) if before is None else window_end > F.lit(before - lateness)
+        part = f"batch_id={batch_id}"
+        count(batch.where(in_time)).write.mode("overwrite").parquet(os.path.join(deltas, part))
+        batch.agg(F.max("event_time").alias("max_event"), F.count_if(~in_time).alias("dropped")).write.mode(
+            "overwrite").parquet(os.path.join(meta, part))
+        after = newest(batch_id + 1)
+        done = F.lit(False) if after is None else end <= F.lit(after - lateness)
+        if before is not None:
+            done = done & (end > F.lit(before - lateness))
+        total(spark.read.parquet(deltas).where((F.col("batch_id") <= batch_id) & done)).write.mode(
+            "overwrite").parquet(os.path.join(final, part))
+
+    _run([_start(_timed_rows(spark, landing).writeStream.foreachBatch(apply),
+                 os.path.join(work, "checkpoint"), available_now)], available_now)
+    last = newest(1 << 62)
+    still_open = F.lit(True) if last is None else end > F.lit(last - lateness)
+    return spark.read.parquet(final).drop("batch_id").unionByName(total(spark.read.parquet(deltas).where(still_open)))
 
 
 def hourly_term_counts(spark: SparkSession, landing: str, dict_lines: DataFrame, work: str,
                        lateness_hours: float = 24.0, available_now: bool = True) -> DataFrame:
-    """Content words per event-time hour; rows more than ``lateness_hours`` behind are dropped.
-
-    Dropped rows per batch are in ``<work>/meta`` (column ``dropped``); a
-    window is final once the watermark passes its end.
-    """
+    """Content words per event-time hour; rows more than ``lateness_hours`` behind are dropped."""
     words, stops = _lexicons(dict_lines)
 
-    def aggregate(rows: DataFrame) -> DataFrame:
+    def count(rows: DataFrame) -> DataFrame:
         tokens = drop_terms(segment_best(rows, "title", ("event_time",), words), stops)
         return (tokens.groupBy(hour_start(F.col("event_time")).alias("window_start"), "term")
                 .agg(F.count(F.lit(1)).alias("freq")))
 
-    _hourly_windows(spark, landing, work, lateness_hours, aggregate, available_now)
-    deltas = spark.read.parquet(os.path.join(work, "deltas"))
-    return deltas.groupBy("window_start", "term").agg(F.sum("freq").cast("bigint").alias("freq"))
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "term").agg(F.sum("freq").alias("freq"))
+
+    return _hourly_windows(spark, landing, work, lateness_hours, count, total, available_now)
 
 
 def stock_hourly_volume(spark: SparkSession, landing: str, work: str, lateness_hours: float = 24.0,
                         available_now: bool = True) -> DataFrame:
     """Headlines and distinct URLs per stock code and event-time hour, same lateness rule."""
-    def aggregate(rows: DataFrame) -> DataFrame:
+    def count(rows: DataFrame) -> DataFrame:
         return (rows.groupBy(hour_start(F.col("event_time")).alias("window_start"), "code", "url")
                 .agg(F.count(F.lit(1)).alias("lines")))
 
-    _hourly_windows(spark, landing, work, lateness_hours, aggregate, available_now)
-    deltas = spark.read.parquet(os.path.join(work, "deltas"))
-    per_url = deltas.groupBy("window_start", "code", "url").agg(F.sum("lines").alias("lines"))
-    return per_url.groupBy("window_start", "code").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("urls"))
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "code").agg(
+            F.sum("lines").alias("lines"), F.count_distinct("url").alias("urls"))
+
+    return _hourly_windows(spark, landing, work, lateness_hours, count, total, available_now)
 
 
 FIRST_SCHEMA = "url string, path string, offset bigint, code string, title string"
