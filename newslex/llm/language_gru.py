@@ -156,13 +156,19 @@ def train(texts: list[str], languages: list[str], steps: int = 300, batch: int =
 def training_passages(docs: DataFrame, id_col: str, text_col: str, language_col: str) -> list:
     """Up to PASSAGES passages of each language, each from another document.
 
-    The documents with the smallest hashes of their ids are taken. Each map
-    task sends on its best candidates only, so no language gathers in one task.
+    The choice depends on hashes of the ids only. It first thins out every
+    language to about three times as many rows, so that a common language
+    gathers no more rows in a task than a rare one.
     """
     turn = F.xxhash64(F.col(id_col))
     room = F.greatest(F.char_length(text_col) - PASSAGE_CHARS, F.lit(0)) + 1
-    passages = (docs.where(F.col(language_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-                .select(F.col(language_col).alias("language"), turn.alias("turn"),
+    usable = (docs.select(id_col, text_col, F.col(language_col).alias("language"))
+              .where(F.col("language").isNotNull() & F.col(text_col).rlike(r"\p{L}")))
+    rows = usable.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
+    share = F.pmod(turn, F.lit(1 << 20)) / (1 << 20)
+    passages = (usable.join(F.broadcast(rows), "language")  # one row per language
+                .where(share * F.col("rows") < 3 * PASSAGES)
+                .select("language", turn.alias("turn"),
                         F.substring(F.col(text_col), (F.pmod(turn, room) + 1).cast("int"), F.lit(PASSAGE_CHARS))
                         .alias("passage")))
     first = Window.partitionBy("language").orderBy("turn", "passage")
