@@ -66,7 +66,7 @@ class LicenseMatcher:
         self.templates = [(name, pairs(_words(text.lower()))) for name, texts in templates.items() for text in texts]
         self.known = frozenset().union(*(t for _, t in self.templates))
         # Dice is at most 2 min(m, n) / (m + n), which bounds the size ratio of a match.
-        self.spread = (2 - min_dice) / min_dice
+        self.spread = (2 - min_dice) / min_dice + 1e-9  # rounding must not rule out a match
         sizes = [len(t) for _, t in self.templates]
         self.least, self.most = min(sizes) / self.spread, max(sizes) * self.spread
 
