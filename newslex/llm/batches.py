@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MAX_CHARS = 4_000_000
+MAX_CHARS = 1_000_000
 
 TextFunction = Callable[[list[str]], dict[str, object]]
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Row ranges holding at most MAX_CHARS characters, or one longer text."""
+def slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with at most MAX_CHARS characters together, or one longer row."""
     start = held = 0
-    for row, text in enumerate(texts):
-        if held and held + len(text) > MAX_CHARS:
+    for row, size in enumerate(sizes):
+        if held and held + size > MAX_CHARS:
             yield start, row
             start, held = row, 0
-        held += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        held += size
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 def map_texts(df: DataFrame, keys: list[str], text_col: str, make: Callable[[], TextFunction],
@@ -47,7 +47,7 @@ def map_texts(df: DataFrame, keys: list[str], text_col: str, make: Callable[[],
         function = make()
         for batch in batches:
             texts = batch.column(len(keys)).to_pylist()
-            for start, stop in _slices(texts):
+            for start, stop in slices([len(t) for t in texts]):
                 found = function(texts[start:stop])
                 new = [pa.array(found[n], type=arrow.field(n).type) for n in names]
                 old = [batch.column(i).slice(start, stop - start) for i in range(len(keys))]

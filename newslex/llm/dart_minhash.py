@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslex.llm.batches import map_texts
+from newslex.llm.batches import map_texts, slices
 from newslex.llm.word_arrays import Words, mix, read_words, windows
 from newslex.operators.components import connected_components
 from newslex.session import ensure_checkpoint_dir
@@ -130,10 +130,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) ->
 
     def check(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                near = similarity(part.column(2).to_pylist(), part.column(3).to_pylist())
-                yield part.select(["a", "b"]).filter(pa.array(near >= min_similarity))
+            left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            for start, stop in slices([len(x) + len(y) for x, y in zip(left, right, strict=True)]):
+                near = similarity(left[start:stop], right[start:stop]) >= min_similarity
+                yield batch.slice(start, stop - start).select(["a", "b"]).filter(pa.array(near))
 
     return both.mapInArrow(check, "a bigint, b bigint")
 
