@@ -7,9 +7,11 @@ the probability of their weighted Jaccard similarity. Only about t ln t darts
 are looked at for t coordinates, however many elements a set has.
 
 Signatures are cut into bands. Texts that agree on a band are candidates; each
-is compared with two members of its bucket, chosen anew in every band, so the
-work stays in proportion to the bucket. An exact comparison of the shingles
-follows, and linked texts form classes.
+is first compared with two members of its bucket, chosen anew in every band,
+which joins most copies at a cost in proportion to the bucket. Where a bucket
+still holds several classes, all its pairs between classes are compared too,
+except those that the parities of their shingles prove to differ too much.
+Comparisons of shingles are exact, and linked texts form classes.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 30
 BAND_ROWS = 5
+#: 64-bit words of parities for each text. More of them rule out more pairs of long texts.
+PARITY_WORDS = 32
 
 
 def signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, n_sets: int,
@@ -138,6 +142,37 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) ->
     return both.mapInArrow(check, "a bigint, b bigint")
 
 
+def parities(texts: list[str]) -> dict[str, object]:
+    """The number of distinct shingles of each text, and for each slot whether an odd number of them falls in it."""
+    owner, hashes, _ = shingles(read_words([t.lower() for t in texts]))
+    bits = np.zeros(len(texts) * PARITY_WORDS, np.uint64)
+    word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, owner * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    offsets = pa.array(np.arange(len(texts) + 1) * PARITY_WORDS, pa.int32())
+    return {"size": np.bincount(owner, minlength=len(texts)),
+            "bits": pa.ListArray.from_arrays(offsets, pa.array(bits.view(np.int64)))}
+
+
+def pairs_between_classes(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes that share a bucket and may be similar enough.
+
+    ``members`` has the ``key`` of each bucket of a ``node``, and ``texts`` the
+    ``class_id`` and ``text`` of each node. Each slot in which the parities of
+    two texts differ holds a shingle that only one of them has. Similar texts
+    have few such shingles, so no similar pair is ruled out.
+    """
+    marked = map_texts(texts, ["node", "class_id"], "text", lambda: parities, "size bigint, bits array<bigint>")
+    rows = members.join(marked, "node").checkpoint()
+    left, right = (rows.select("key", *(F.col(c).alias(f"{c}_{n}") for c in ("node", "class_id", "size", "bits")))
+                   for n in "ab")
+    differing = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(PARITY_WORDS)),
+                    F.lit(0))
+    most = (F.col("size_a") + F.col("size_b")) * F.lit((1 - min_similarity) / (1 + min_similarity)) + 1e-6
+    return (left.join(right, "key")
+            .where((F.col("class_id_a") < F.col("class_id_b")) & (differing <= most))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near copies of every document: ``doc_id``, ``class_id``.
@@ -165,9 +200,11 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
     members = nodes.select("node", F.explode("keys").alias("key"))
     turn = F.struct(F.xxhash64("node", "key").alias("turn"), "node")
     buckets = (members.groupBy("key")
-               .agg(F.min(turn)["node"].alias("first"), F.max(turn)["node"].alias("last"))
+               .agg(F.min(turn)["node"].alias("first"), F.max(turn)["node"].alias("last"),
+                    F.count(F.lit(1)).alias("texts"))
                .where(F.col("first") != F.col("last")))
-    pairs = (members.join(buckets, "key")
+    shared = members.join(buckets, "key").checkpoint()
+    pairs = (shared
              .select("node", F.explode(F.array("first", "last")).alias("other"))
              .where(F.col("node") != F.col("other"))
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
@@ -177,8 +214,24 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
              .agg(F.min("text").alias("text")))
     links = similar_pairs(pairs, texts, min_similarity)
     classes = connected_components(links, "a", "b")
+    # In buckets of up to three texts all pairs have been compared.
+    crowded = (shared.where(F.col("texts") > 3).select("key", "node").join(classes, "node", "left")
+               .select("key", "node", F.coalesce("component", "node").alias("class_id")))
+    mixed = (crowded.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+             .where(F.col("low") != F.col("high")).select("key"))
+    crowded = crowded.join(mixed, "key").checkpoint()
+    unsettled = crowded.select("node", "class_id").distinct()
+    texts = (rows.join(unsettled, rows["doc_id"] == unsettled["node"]).groupBy("node", "class_id")
+             .agg(F.min("text").alias("text")).checkpoint())
+    found = similar_pairs(pairs_between_classes(crowded.select("key", "node"), texts, min_similarity),
+                          texts, min_similarity)
+    of_a, of_b = (texts.select(F.col("node").alias(n), F.col("class_id").alias(f"class_{n}")) for n in "ab")
+    merged = (connected_components(found.join(of_a, "a").join(of_b, "b"), "class_a", "class_b")
+              .select(F.col("node").alias("class_id"), F.col("component").alias("merged_id")))
     named = (nodes.select("digest", "node").join(classes, "node", "left")
-             .select("digest", F.coalesce("component", "node").alias("class_id")))
+             .select("digest", F.coalesce("component", "node").alias("class_id"))
+             .join(merged, "class_id", "left")
+             .select("digest", F.coalesce("merged_id", "class_id").alias("class_id")))
     return (marked.select("doc_id", F.when(F.size("keys") > 0, F.col("digest")).alias("digest"))
             .join(named, "digest", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(),

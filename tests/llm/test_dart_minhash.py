@@ -58,6 +58,17 @@ def test_large_group_of_copies_is_one_class(make_docs):
     assert {r["class_id"] for r in duplicate_classes(make_docs(docs)).collect()} == {0}
 
 
+def test_pairs_hidden_in_a_large_family_are_found(make_docs):
+    """Texts with words of their own at 8 places of a common text are 0.7 alike, and 0.8 if the places are the same."""
+    rng = random.Random(3)
+    places = {i: rng.sample(range(4, 396), 8) for i in range(600)}
+    hidden = {i: 1000 + i for i in range(0, 600, 30)}
+    places |= {b: places[a] for a, b in hidden.items()}
+    docs = [(i, " ".join(f"own{i}x{j}" if j in own else f"w{j}" for j in range(400))) for i, own in places.items()]
+    got = {r["doc_id"]: r["class_id"] for r in duplicate_classes(make_docs(docs)).collect()}
+    assert got == {i: i for i in range(600)} | {b: a for a, b in hidden.items()}
+
+
 def test_repeated_ids_null_ids_and_empty_table(make_docs):
     docs = make_docs([(1, "a b"), (1, "c d"), (2, "c d"), (None, "e f"), (None, "a b")])
     got = sorted((r["doc_id"] or 0, r["class_id"] or 0) for r in duplicate_classes(docs).collect())
