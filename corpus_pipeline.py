@@ -27,11 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     The network learns from the documents whose language is known. Texts
     without a letter go, and so do rows without an id, which no later stage
-    could trace.
+    could trace. If no language is known at all, the others stay without one.
     """
     found = detect_languages(docs, docs, carry=docs.columns)
-    return (found.where((F.col("lang_pred") != UNKNOWN) & F.col("doc_id").isNotNull())
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    unjudged = (F.col("score") == 0) & F.col("text").rlike(r"\p{L}")
+    return (found.where(((F.col("lang_pred") != UNKNOWN) | unjudged) & F.col("doc_id").isNotNull())
+            .withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

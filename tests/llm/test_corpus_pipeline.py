@@ -30,3 +30,10 @@ def test_stages_end_to_end(spark, make_docs, tmp_path):
     with open(default_tokenizer(), encoding="utf-8") as f:
         bpe = load_bpe(f.read())
     assert all(bpe.decode(bytes(r["token_ids"])) == r["text"] for r in got.values())
+
+
+def test_texts_stay_if_no_language_is_known(spark, make_docs):
+    from corpus_pipeline import keep_known_languages
+
+    docs = make_docs([(1, "Some words."), (2, "12 34"), (3, None), (None, "More words.")])
+    assert [(r["doc_id"], r["lang"]) for r in keep_known_languages(spark, docs, "").collect()] == [(1, None)]
