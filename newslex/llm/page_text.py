@@ -39,6 +39,17 @@ FURNITURE = set(
 ARTICLE = {"article", "main"}
 #: Parts of a page that are kept or left out as a whole.
 PARTS = {"article", "main", "section", "div", "td", "body"}
+#: Elements whose start ends an open paragraph.
+ENDS_P = set("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure "
+             "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table "
+             "ul".split())
+#: Elements that a start tag ends if they are open, and the elements around them that it does not look beyond.
+ENDS = ({tag: ({"p"}, {"button", "caption", "object", "table", "td", "th", "template"}) for tag in ENDS_P},
+        {"li": ({"li"}, {"ul", "ol", "menu", "table"}),
+         "dt": ({"dt", "dd"}, {"dl", "table"}), "dd": ({"dt", "dd"}, {"dl", "table"}),
+         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+         "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"select", "datalist"}),
+         **{tag: ({"thead", "tbody", "tfoot"}, {"table"}) for tag in ("thead", "tbody", "tfoot")}})
 SMOOTHING = 1.5
 
 
@@ -61,6 +72,16 @@ class PageParser(HTMLParser):
             self.tags = 0
         self.text.clear()
 
+    def end_element(self, names: set[str], limits: set[str] = frozenset()) -> None:
+        """End the innermost open element of these names, unless one of the limits lies within it."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in names:
+                _, self.part, self.skipping = self.open[i]
+                del self.open[i:]
+                return
+            if self.open[i][0] in limits:
+                return
+
     def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE:
             return True
@@ -81,6 +102,9 @@ class PageParser(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.text.append(" ")
+        for ends in ENDS:
+            if tag in ends:
+                self.end_element(*ends[tag])
         if tag in VOID:
             return
         self.open.append((tag, self.part, self.skipping))
@@ -98,11 +122,7 @@ class PageParser(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                _, self.part, self.skipping = self.open[i]
-                del self.open[i:]
-                return
+        self.end_element({tag})
 
     def handle_data(self, data):
         if not self.skipping:

@@ -21,6 +21,8 @@ PAGES = {
         ("A long sentence of the story. " * 9) + "Yes. " + ("More of the story follows here. " * 9).strip()),
     "plain text": ("no markup  at all", "no markup at all"),
     "cut off": ("<article><p>Still <b>open", "Still open"),
+    "open notice": ('<p class="notice">We use cookies<article><p>Story</article>', "Story"),
+    "open advert": ('<article><p class="ad">Buy<p>Story <ul><li class="promo">Offer<li>Fact</ul></article>', "Story Fact"),
     "nothing": ("<nav>Menu</nav>", ""),
     "empty": ("", ""),
 }
