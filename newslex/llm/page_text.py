@@ -5,7 +5,8 @@ blocks, each with the number of tags in it. Menus, adverts and other parts that
 their own tags or names give away are left out. In what remains, the ratio of
 text to tags is smoothed over neighbouring blocks with a Gaussian kernel and
 split into two clusters; the parts of the page whose text lies mostly in the
-upper cluster are its content.
+upper cluster are its content. On pages that mark no article, so are the parts
+with little text in links, however short their paragraphs are.
 """
 
 from __future__ import annotations
@@ -63,6 +64,8 @@ class PageParser(HTMLParser):
         self.part = self.parts = 0
         self.skipping = False
         self.text: list[str] = []
+        self.linked: dict[int, int] = defaultdict(int)  # characters in links, by part
+        self.has_article = False
         self.tags = 0
 
     def end_block(self) -> None:
@@ -107,6 +110,7 @@ class PageParser(HTMLParser):
                 self.end_element(*ends[tag])
         if tag in VOID:
             return
+        self.has_article = self.has_article or tag in ARTICLE
         self.open.append((tag, self.part, self.skipping))
         self.skipping = self.skipping or self.is_furniture(tag, attrs)
         if tag in PARTS and not any(name in ARTICLE for name, _, _ in self.open[:-1]):
@@ -127,6 +131,8 @@ class PageParser(HTMLParser):
     def handle_data(self, data):
         if not self.skipping:
             self.text.append(data)
+            if any(name == "a" for name, _, _ in self.open):
+                self.linked[self.part] += len(data.strip())
 
 
 def content_parts(blocks: list[tuple[int, str, int]]) -> set[int]:
@@ -153,6 +159,14 @@ def content_parts(blocks: list[tuple[int, str, int]]) -> set[int]:
     return {part for part in parts if 2 * dense[part] >= total[part]}
 
 
+def unlinked_parts(blocks: list[tuple[int, str, int]], linked: dict[int, int]) -> set[int]:
+    """The parts of the page with less than a third of their text in links."""
+    total = defaultdict(int)
+    for part, text, _ in blocks:
+        total[part] += len(text)
+    return {part for part, size in total.items() if 3 * linked.get(part, 0) < size}
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, joined by single spaces."""
     parser = PageParser()
@@ -160,6 +174,8 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_block()
     chosen = content_parts(parser.blocks)
+    if not parser.has_article:
+        chosen |= unlinked_parts(parser.blocks, parser.linked)
     return " ".join(text for part, text, _ in parser.blocks if part in chosen)
 
 

@@ -19,6 +19,10 @@ PAGES = {
         + "</p><p>Yes.</p><p>" + "More of the story follows here. " * 9 + "</p></div><div>"
         + "<span><a href=y>more</a></span><p>" * 12 + "</div>",
         ("A long sentence of the story. " * 9) + "Yes. " + ("More of the story follows here. " * 9).strip()),
+    "short and long sections": (
+        "<body><div><a href=x>Home</a> <a href=y>News</a></div><div>" + "<p>A short paragraph.</p>" * 5 + "</div><div>"
+        + f"<p>{'A long one. ' * 60}</p>" * 5 + "</div>",
+        ("A short paragraph. " * 5 + "A long one. " * 300).strip()),
     "plain text": ("no markup  at all", "no markup at all"),
     "cut off": ("<article><p>Still <b>open", "Still open"),
     "open notice": ('<p class="notice">We use cookies<article><p>Story</article>', "Story"),
