@@ -35,13 +35,48 @@ TEMPLATES = {
         compliance with the License. You may obtain a copy of the License at""",
     ],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
-                "Licensed under the GNU General Public License, version 2."],
+                "Licensed under the GNU General Public License, version 2.",
+                """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation, either version 2 of the License, or
+        (at your option) any later version.""",
+                """The licenses for most software are designed to take away your freedom to share and change it. By
+        contrast, the GNU General Public License is intended to guarantee your freedom to share and change free
+        software--to make sure the software is free for all its users."""],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "Licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+                "Licensed under the GNU General Public License, version 3.",
+                """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+                """The GNU General Public License is a free, copyleft license for software and other kinds of
+        works."""],
+    "LGPL-2.1": ["""This library is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or
+        (at your option) any later version."""],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 """This library is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version."""],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+                 """The GNU Affero General Public License is a free, copyleft license for software and other kinds of
+        works, specifically designed to ensure cooperation with the community in the case of network server
+        software."""],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    # The opening that all BSD licences share; the third clause tells BSD-3-Clause from the others.
+    "BSD": ["""Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met:"""],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "ISC": ["Licensed under the ISC License.",
+            """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.",
+                  """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
+                     """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+        or promote products derived from this software without specific prior written permission.""",
                      "Use of this source code is governed by a BSD-style license."],
     "CC0-1.0": ["Released under CC0 1.0.", "Licensed under CC0 1.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from newslex.llm.licenses import TEMPLATES, LicenseMatcher, find_licenses, pairs
 
 
@@ -18,6 +20,29 @@ def test_notices(make_docs):
     assert find_licenses(make_docs([])).count() == 0
 
 
+@pytest.mark.parametrize(("text", "name"), [
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+     "following conditions\nare met:", "BSD"),
+    ("Neither the name of the copyright holder nor the names of its contributors\nmay be used to endorse or promote "
+     "products derived from this software\nwithout specific prior written permission.", "BSD-3-Clause"),
+    ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+     "License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any "
+     "later version.", "GPL-2.0"),
+    ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+     "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any "
+     "later version.", "GPL-3.0"),
+    ("The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.", "GPL-3.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+     "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General "
+     "Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your "
+     "option) any later version.", "LGPL-2.1"),
+])
+def test_standard_texts(text, name):
+    assert [m["license"] for m in LicenseMatcher(TEMPLATES, 0.8).matches(f"Intro.\n\n{text}\n\nMore.")] == [name]
+
+
 def test_size_bounds_rule_out_no_match():
     rng = random.Random(1)
     matcher = LicenseMatcher(TEMPLATES, 0.8)
