@@ -2,12 +2,15 @@
 
 Passages and templates are reduced to lower-case words and compared by the
 Dice coefficient of their sets of word pairs. Two sets can only be alike if
-their sizes are close, so most templates are ruled out by size alone.
+their sizes are close, so most templates are ruled out by size alone. Notices
+within longer lines and paragraphs are found by windows of words that start and
+end with word pairs of a template.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,12 +119,56 @@ class LicenseMatcher:
         dice, name = min(((-dice, name) for dice, name in scores), default=(0, ""))
         return (-dice, name) if -dice >= self.min_dice else None
 
+    def windows(self, words: list[str]) -> Iterator[tuple[int, float, str, int, int]]:
+        """Runs of words that are like a template: common pairs, Dice, name, first and last word."""
+        found = list(zip(words, words[1:], strict=False))
+        places: dict[tuple[str, str], list[int]] = {}
+        for i, pair in enumerate(found):
+            if pair in self.known:
+                places.setdefault(pair, []).append(i)
+        for name, template in self.templates:
+            common = places.keys() & template
+            least = len(template) / self.spread
+            if len(common) < least:
+                continue
+            at = sorted(i for pair in common for i in places[pair])
+            for k, start in enumerate(at):
+                # Repeated pairs count once, so a window may be longer than its set of pairs.
+                stop = bisect_right(at, start + 3 * len(template), k)
+                if stop - k < least:
+                    continue
+                seen, shared, done, best = set(), 0, start, (0.0, 0, 0)
+                for end in at[k:stop]:
+                    seen.update(found[done:end + 1])
+                    done = end + 1
+                    if len(seen) > len(template) * self.spread:
+                        break
+                    shared = len(seen & template)
+                    best = max(best, (2 * shared / (len(seen) + len(template)), shared, end))
+                if best[0] >= self.min_dice:
+                    yield best[1], best[0], name, start, best[2] + 1
+
     def matches(self, text: str) -> Iterator[dict]:
-        """Licences of single lines and of paragraphs, with their first and last line."""
+        """Licences of lines, of paragraphs and of runs of words within them, with their first and last line."""
+        lines = [_words(line) for line in text.lower().split("\n")]
+        whole = list(self.whole_matches(lines))
+        yield from whole
+        line_of = [number for number, words in enumerate(lines) for _ in words]
+        taken = {n for m in whole for n in range(m["first_line"], m["last_line"] + 1)}
+        used: list[tuple[int, int]] = []
+        # The window that explains most of the text comes first and rules out those that overlap it.
+        for _, dice, name, start, end in sorted(self.windows([w for words in lines for w in words]),
+                                                key=lambda m: (-m[0], -m[1], m[2], m[3])):
+            span = range(line_of[start], line_of[end] + 1)
+            if taken.isdisjoint(span) and all(end < a or b < start for a, b in used):
+                used.append((start, end))
+                yield {"license": name, "dice": dice, "first_line": span[0], "last_line": span[-1]}
+
+    def whole_matches(self, lines: list[list[str]]) -> Iterator[dict]:
+        """Licences of whole lines and whole paragraphs."""
         paragraph: list[str] = []
         start = 0
-        for number, line in enumerate([*text.lower().split("\n"), ""]):
-            words = _words(line)
+        for number, words in enumerate([*lines, []]):
             if words and (found := self.best(words)):
                 yield {"license": found[1], "dice": found[0], "first_line": number, "last_line": number}
             if words:
@@ -138,7 +185,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Every line and every paragraph (lines without a blank one between them) is
     compared with all templates of similar size, and the best one counts if
-    its Dice coefficient reaches ``min_dice``. Lines are numbered from 0. Null
+    its Dice coefficient reaches ``min_dice``. Elsewhere, runs of words are
+    compared in the same way, so a notice may stand within other text. Lines are numbered from 0. Null
     and empty texts have no matches. Repeated rows are searched each on its
     own, and other columns are ignored.
     """

@@ -43,6 +43,17 @@ def test_standard_texts(text, name):
     assert [m["license"] for m in LicenseMatcher(TEMPLATES, 0.8).matches(f"Intro.\n\n{text}\n\nMore.")] == [name]
 
 
+def test_notices_within_longer_text():
+    matcher = LicenseMatcher(TEMPLATES, 0.8)
+    line = "This file is part of X. Licensed under the MIT License. See LICENSE for details."
+    assert [(m["license"], m["first_line"]) for m in matcher.matches("Intro\n" + line)] == [("MIT", 1)]
+    more = "\nOther text follows here without a blank line, " * 20
+    assert [m["license"] for m in matcher.matches("Copyright of the author " + TEMPLATES["MIT"][2] + more)] == ["MIT"]
+    two = "Code is licensed under the MIT License and texts are licensed under CC BY-SA 4.0 by their authors."
+    assert sorted(m["license"] for m in matcher.matches(two)) == ["CC-BY-SA-4.0", "MIT"]
+    assert not list(matcher.matches("The terms of the license of the driver and the use of the software. " * 500))
+
+
 def test_size_bounds_rule_out_no_match():
     rng = random.Random(1)
     matcher = LicenseMatcher(TEMPLATES, 0.8)
