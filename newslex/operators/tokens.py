@@ -62,19 +62,28 @@ def _keep_columns(keep) -> list[Column]:
     return [F.col(c) for c in keep]
 
 
+def once(function, result_type):
+    """A Pandas UDF that reads each text only once.
+
+    From the explosion of a result Spark derives a filter on that result, and
+    would run the function a second time for it. It doesn't move functions that
+    it takes to be nondeterministic.
+    """
+    return F.pandas_udf(function, result_type).asNondeterministic()
+
+
 def phrases(df: DataFrame, text_col: str, keep=()) -> DataFrame:
     """One row per whitespace-separated piece of ``text_col``: keep + term."""
     return df.select(*_keep_columns(keep), F.explode(phrase_split(F.col(text_col))).alias("term"))
 
 
 def _fmm_udf(words_bc, drop_bc):
-    @F.pandas_udf(T.ArrayType(T.StringType()))
     def segment_runs(runs: pd.Series) -> pd.Series:
         table, longest = segment.cached_table(words_bc)
         dropped = segment.cached_set(drop_bc)
         return runs.map(lambda rs: [] if rs is None else [
             t for t in segment.split_runs(rs, table, longest) if t not in dropped])
-    return segment_runs
+    return once(segment_runs, T.ArrayType(T.StringType()))
 
 
 def token_arrays(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None,
@@ -116,12 +125,12 @@ def two_way_cuts(lowered: Column, spark, words: DataFrame) -> Column:
     forward = broadcast_terms(spark, collect_terms(han_words(words)))
     backward = broadcast_terms(spark, [w[::-1] for w in forward.value[1]])
 
-    @F.pandas_udf("array<struct<piece: string, forward: array<string>, backward: array<string>>>")
     def cut(runs: pd.Series) -> pd.Series:
         tables = segment.cached_table(forward), segment.cached_table(backward)
         return runs.map(lambda rs: [c for r in (() if rs is None else rs) for c in segment.conflicts(r, *tables)])
 
-    return cut(F.regexp_extract_all(lowered, F.lit(r"\p{IsHan}+"), F.lit(0)))
+    cuts = once(cut, "array<struct<piece: string, forward: array<string>, backward: array<string>>>")
+    return cuts(F.regexp_extract_all(lowered, F.lit(r"\p{IsHan}+"), F.lit(0)))
 
 
 _OVERLAP_TYPE = T.ArrayType(T.StructType([
@@ -129,7 +138,6 @@ _OVERLAP_TYPE = T.ArrayType(T.StructType([
 
 
 def _overlap_udf(words_bc, pattern: str, cut_han: bool = True):
-    @F.pandas_udf(_OVERLAP_TYPE)
     def segment_text(texts: pd.Series) -> pd.Series:
         table, longest = segment.cached_table(words_bc)
         scan = segment.scanner(pattern)
@@ -140,7 +148,7 @@ def _overlap_udf(words_bc, pattern: str, cut_han: bool = True):
             return [{"start": s, "term": t}
                     for s, t in segment.overlapping_tokens(text, scan, table, longest, cut_han)]
         return texts.map(one)
-    return segment_text
+    return once(segment_text, _OVERLAP_TYPE)
 
 
 def segment_overlap(df: DataFrame, text_col: str, keep=(), words: DataFrame | None = None,

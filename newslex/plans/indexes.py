@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from newslex.operators import index as ix
 from newslex.operators.counts import drop_terms
-from newslex.operators.tokens import (broadcast_terms, collect_terms, phrases, segment_best,
+from newslex.operators.tokens import (broadcast_terms, collect_terms, once, phrases, segment_best,
                                       token_arrays)
 from newslex.session import work_dir
 from newslex.sources.store import TableStore
@@ -148,11 +148,10 @@ _MATCH_TYPE = T.ArrayType(T.StructType([
 
 
 def _substring_hits(bc):
-    @F.pandas_udf(_MATCH_TYPE)
     def hits(texts: pd.Series) -> pd.Series:
         from newslex.functions.matching import literal_hits
         return texts.map(lambda t: literal_hits(t, bc))
-    return hits
+    return once(hits, _MATCH_TYPE)
 
 
 def ext_word_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
