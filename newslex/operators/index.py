@@ -63,9 +63,10 @@ def encode_problems(flat: DataFrame) -> DataFrame:
 
 
 def fits_text() -> Column:
-    """Whether a posting comes back unchanged from the text ``term TAB file@url@n;...``."""
-    return ~(F.col("term").rlike("[\t\r\n]") | F.col("file").rlike("[@\r\n]") | F.col("url").rlike("[\r\n]")
+    """Whether a posting comes back unchanged from the text ``term TAB file@url@n;...``; one with a null doesn't."""
+    fits = ~(F.col("term").rlike("[\t\r\n]") | F.col("file").rlike("[@\r\n]") | F.col("url").rlike("[\r\n]")
              | F.concat(F.lit("@"), F.col("url")).rlike("@[0-9]{1,19};"))
+    return F.coalesce(fits & F.col("tf").isNotNull(), F.lit(False))
 
 
 def encodable(flat: DataFrame) -> DataFrame:

@@ -77,6 +77,12 @@ def content_tokens(spark: SparkSession, data_dir: str, keep=("path", "offset"))
     return drop_terms(title_tokens(spark, data_dir, keep), stop_terms(spark, data_dir))
 
 
+def content_tokens_of(news: DataFrame, dict_lines: DataFrame, keep=("path", "offset")) -> DataFrame:
+    """Title tokens of the given news rows, minus stop terms."""
+    tokens = segment_best(news, "title", keep, lex.vocabulary(dict_lines, role="word"))
+    return drop_terms(tokens, lex.stop_list(dict_lines, [p for p, r in lex.CONF_ROLES.items() if r == "stop"]))
+
+
 def article_tokens(spark: SparkSession, data_dir: str, keep=("path", "offset")) -> DataFrame:
     """Maximum-matching tokens of whole article lines, before stop removal."""
     return segment_best(lines(spark, data_dir, "article_lines"), "line", keep,

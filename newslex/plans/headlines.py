@@ -303,39 +303,6 @@ def counts_checkpoint_resume(spark: SparkSession, data_dir: str, store_dir: str
     return by_frequency(freq_first(more_than(store.read("counts"), k)))
 
 
-def title_count_incremental(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                            cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
-    """Stored title word counts brought up to date with newly arrived files.
-
-    The store keeps the counts and the list of counted files. Files modified
-    before ``cutoff`` form the stored state when the store is empty; every
-    file not yet listed is then counted and added. Returns the counts before
-    the update, the added counts and the new totals, per term.
-    """
-    store = TableStore(spark, store_dir or work_dir(spark, "title-counts-incremental"))
-    tokens = common.content_tokens(spark, data_dir, keep=("path", "modified"))
-    files = common.lines(spark, data_dir, "news6_lines").select("path", "modified").distinct()
-    limit = F.to_timestamp(F.lit(cutoff + " +0000"), "yyyy-MM-dd HH:mm:ss Z")
-    if store.current() is None:
-        older = tokens.where(F.col("modified") < limit)
-        store.commit({"counts": term_counts(older),
-                      "files": files.where(F.col("modified") < limit).select("path")})
-    before = store.read("counts")
-    seen = store.read("files")
-    fresh = tokens.join(seen, "path", "left_anti")
-    added = term_counts(fresh)
-    totals = (before.withColumnRenamed("freq", "freq_before")
-              .join(added.withColumnRenamed("freq", "freq_added"), "term", "full")
-              .select("term", F.coalesce("freq_before", F.lit(0)).cast("bigint").alias("freq_before"),
-                      F.coalesce("freq_added", F.lit(0)).cast("bigint").alias("freq_added")))
-    totals = totals.withColumn("freq", F.col("freq_before") + F.col("freq_added"))
-    new_files = files.select("path").join(seen, "path", "left_anti")
-    version = store.commit({"counts": totals.select("term", "freq").where(F.col("freq") > 0),
-                            "report": totals,
-                            "files": seen.unionByName(new_files)})
-    return store.read("report", version)
-
-
 def approx_heavy_terms(spark: SparkSession, data_dir: str, phi: float = 0.001,
                        eps: float = 0.0002) -> DataFrame:
     """Heavy-hitter content words (share >= ``phi``) from bounded Misra-Gries summaries.
