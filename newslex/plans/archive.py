@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslex.functions.text import valid_event_time
+from newslex.functions.text import fields, valid_event_time
 from newslex.plans import common
 from newslex.session import work_dir
-from newslex.sources.news import LAYOUT_OF_TABLE, with_fields
+from newslex.sources.news import LAYOUT_OF_TABLE
 from newslex.sources.store import TableStore
 
 
@@ -16,6 +18,29 @@ def _is_url(field: Column) -> Column:
     return field.startswith("http://") | field.startswith("https://")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _news_item(parts: Column) -> Column:
+    """The news item that the fields of a line hold, or null."""
+    def moment(i: int) -> Column:
+        return valid_event_time(F.get(parts, F.lit(i)), F.get(parts, F.lit(i + 1)))
+
+    def item(times: Column) -> Column:
+        named = times["short"].isNull()
+        rest = F.slice(parts, F.when(named, 5).otherwise(4), F.size(parts))
+        # The first URL ends the title, which has at least one field.
+        return _let(rest, lambda rest: _let(F.array_position(F.transform(rest, _is_url), True).cast("int"), lambda url: F.when(
+            (url > 1) & F.coalesce(times["short"], times["named"]).isNotNull(), F.struct(
+                F.get(parts, F.lit(0)).alias("code"), F.when(named, F.get(parts, F.lit(1))).alias("name"),
+                F.coalesce(times["short"], times["named"]).alias("published"),
+                F.array_join(F.slice(rest, F.lit(1), url - 1), " ").alias("title"), F.get(rest, url - 1).alias("url")))))
+
+    return _let(F.struct(moment(1).alias("short"), moment(2).alias("named")), item)
+
+
 def read_any_layout(lines: DataFrame) -> DataFrame:
     """Lines of either layout as news rows: path, offset, line, modified, valid, code, name, published, title, url.
 
@@ -24,26 +49,9 @@ def read_any_layout(lines: DataFrame) -> DataFrame:
     joined by spaces. Lines that don't fit are not ``valid``, and their fields
     are null. Fields after the URL are ignored.
     """
-    def field(i: int | Column) -> Column:
-        return F.get("fields", i if isinstance(i, Column) else F.lit(i))
-
-    short, named = valid_event_time(field(1), field(2)), valid_event_time(field(2), field(3))
-    start = F.when(short.isNotNull(), 3).when(named.isNotNull(), 4)
-    rest = F.slice("fields", F.col("start") + 1, F.size("fields"))
-    # The first URL ends the title, which has at least one field.
-    length = F.array_position(F.transform("rest", _is_url), True) - 1
-    rows = (with_fields(lines).withColumn("start", start).withColumn("published", F.coalesce(short, named))
-            .withColumn("rest", rest).withColumn("length", length.cast("int"))
-            .withColumn("valid", F.coalesce(F.col("length") > 0, F.lit(False))))
-
-    def of_valid(value: Column, name: str) -> Column:
-        return F.when(F.col("valid"), value).alias(name)
-
-    return rows.select(
-        "path", "offset", "line", "modified", "valid", of_valid(field(0), "code"),
-        of_valid(F.when(F.col("start") == 4, field(1)), "name"), of_valid(F.col("published"), "published"),
-        of_valid(F.array_join(F.slice("rest", F.lit(1), F.greatest("length", F.lit(0))), " "), "title"),
-        of_valid(F.get("rest", F.col("length")), "url"))
+    item = F.col("item")
+    return lines.withColumn("item", _let(fields(F.col("line")), _news_item)).select(
+        "path", "offset", "line", "modified", item.isNotNull().alias("valid"), "item.*")
 
 
 def current_items(news: DataFrame) -> DataFrame:
