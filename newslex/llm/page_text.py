@@ -37,6 +37,12 @@ FURNITURE = set(
     "footer contentinfo copyright legal disclaimer cookie cookies consent gdpr notice alert popup modal overlay "
     "newsletter subscribe subscription signup login search share sharing social related recommended recommendations "
     "comment comments commentlist respond reply replies disqus discussion widget hidden".split())
+#: Words that say nothing about a part by themselves, as in "comment-list".
+NEUTRAL = set("area bar block box container form inner item items links list panel section top bottom wrapper".split())
+#: Beginnings of class names that describe what stands beside a part, as in "with-sidebar".
+BESIDE = ("with", "has", "no", "without")
+#: Names of parts that hold other people's articles.
+OTHERS = set("comment comments commentlist respond reply replies disqus discussion related recommended recommendations".split())
 ARTICLE = {"article", "main"}
 #: Parts of a page that are kept or left out as a whole.
 PARTS = {"article", "main", "section", "div", "td", "body"}
@@ -55,17 +61,25 @@ SMOOTHING = 1.5
 
 
 class PageParser(HTMLParser):
-    """Collects blocks of text as (part of the page, text, number of tags)."""
+    """Collects blocks of text as (part of the page, text, number of tags).
+
+    Text is left out in furniture (OUT) and in what surrounds a page (AROUND).
+    An article is content again within the latter, such as a form that wraps
+    the page or a layout named after its sidebar.
+    """
+
+    IN, AROUND, OUT = range(3)
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str, int]] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, part, whether its text is left out
+        self.open: list[tuple[str, int, int]] = []  # name, and the part and state before it
+        self.places: dict[str, list[int]] = defaultdict(list)  # where elements of each name are in it
         self.part = self.parts = 0
-        self.skipping = False
+        self.state = self.IN
         self.text: list[str] = []
         self.linked: dict[int, int] = defaultdict(int)  # characters in links, by part
-        self.has_article = False
+        self.articles: set[int] = set()  # parts that are an article
         self.tags = 0
 
     def end_block(self) -> None:
@@ -75,29 +89,39 @@ class PageParser(HTMLParser):
             self.tags = 0
         self.text.clear()
 
+    def innermost(self, names: set[str]) -> int:
+        """Where the innermost open element of these names is, or -1."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=-1)
+
     def end_element(self, names: set[str], limits: set[str] = frozenset()) -> None:
         """End the innermost open element of these names, unless one of the limits lies within it."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in names:
-                _, self.part, self.skipping = self.open[i]
-                del self.open[i:]
-                return
-            if self.open[i][0] in limits:
-                return
-
-    def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE:
-            return True
-        if tag in ARTICLE or tag in ("html", "body"):
-            return False
-        if tag == "header":
-            return not any(name in ARTICLE for name, _, _ in self.open)
+        at = self.innermost(names)
+        if at >= 0 and at >= self.innermost(limits):
+            _, self.part, self.state = self.open[at]
+            while len(self.open) > at:
+                self.places[self.open.pop()[0]].pop()
+
+    def state_within(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> int:
+        """What becomes of the text in an element that stands in content."""
+        if tag == "form":
+            return self.OUT if in_article else self.AROUND
+        if tag in ASIDE or tag == "header" and not in_article:
+            return self.OUT
         values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true" or re.search(
                 r"display\s*:\s*none", values.get("style") or ""):
-            return True
-        names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
-        return not FURNITURE.isdisjoint(re.split(r"[^a-z0-9]+", names.lower()))
+            return self.OUT
+        if tag in ("html", "body"):
+            return self.IN
+        for name in " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            known = FURNITURE.intersection(words)
+            # Within an article, "share-prices" is no more than a name.
+            if in_article or tag in ARTICLE:
+                known = known if FURNITURE.union(NEUTRAL).issuperset(words) else None
+            if known and words[0] not in BESIDE:
+                return self.OUT if in_article or OTHERS & known else self.AROUND
+        return self.IN
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -110,12 +134,16 @@ class PageParser(HTMLParser):
                 self.end_element(*ends[tag])
         if tag in VOID:
             return
-        self.has_article = self.has_article or tag in ARTICLE
-        self.open.append((tag, self.part, self.skipping))
-        self.skipping = self.skipping or self.is_furniture(tag, attrs)
-        if tag in PARTS and not any(name in ARTICLE for name, _, _ in self.open[:-1]):
+        in_article = self.innermost(ARTICLE) >= 0
+        self.open.append((tag, self.part, self.state))
+        self.places[tag].append(len(self.open) - 1)
+        if self.state == self.IN or self.state == self.AROUND and tag in ARTICLE:
+            self.state = self.state_within(tag, attrs, in_article)
+        if tag in PARTS and not in_article:
             self.parts += 1
             self.part = self.parts
+            if tag in ARTICLE and self.state == self.IN:
+                self.articles.add(self.part)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -129,9 +157,9 @@ class PageParser(HTMLParser):
         self.end_element({tag})
 
     def handle_data(self, data):
-        if not self.skipping:
+        if self.state == self.IN:
             self.text.append(data)
-            if any(name == "a" for name, _, _ in self.open):
+            if self.places["a"]:
                 self.linked[self.part] += len(data.strip())
 
 
@@ -173,9 +201,9 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    chosen = content_parts(parser.blocks)
-    if not parser.has_article:
-        chosen |= unlinked_parts(parser.blocks, parser.linked)
+    chosen = parser.articles & {part for part, _, _ in parser.blocks}
+    if not chosen:
+        chosen = content_parts(parser.blocks) | unlinked_parts(parser.blocks, parser.linked)
     return " ".join(text for part, text, _ in parser.blocks if part in chosen)
 
 

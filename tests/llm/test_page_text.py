@@ -1,5 +1,8 @@
 """Articles come out of pages whole, and page furniture stays behind."""
 
+import re
+import time
+
 import pytest
 
 from newslex.llm.page_text import extract_text, main_text
@@ -27,6 +30,12 @@ PAGES = {
     "cut off": ("<article><p>Still <b>open", "Still open"),
     "open notice": ('<p class="notice">We use cookies<article><p>Story</article>', "Story"),
     "open advert": ('<article><p class="ad">Buy<p>Story <ul><li class="promo">Offer<li>Fact</ul></article>', "Story Fact"),
+    "layout named after its sidebar": ('<div class="layout with-sidebar"><article>Story.</article></div>', "Story."),
+    "page in a sidebar layout": ('<div class="sidebar layout"><main>Story.</main><p>Ad</p></div>', "Story."),
+    "page in a form": ("<form action=/><div><main>Story.</main></div></form>", "Story."),
+    "short article beside a long text": (f"<article>Short.</article><div>{'Other text. ' * 90}</div>", "Short."),
+    "names in an article": ('<article><p id="share-prices">Prices rose.</p><p class="ad-banner">Buy</p></article>', "Prices rose."),
+    "comments as articles": ('<article>Yes.</article><div id="comments"><article>No!</article></div>', "Yes."),
     "nothing": ("<nav>Menu</nav>", ""),
     "empty": ("", ""),
 }
@@ -46,3 +55,15 @@ def test_pages_table(spark):
     rows = sorted((r["page_id"] or 9, r["text"]) for r in extract_text(pages, ["page_id", "url"]).collect())
     assert rows == [(1, ""), (2, ""), (3, "a"), (3, "a"), (9, long.strip())]
     assert extract_text(pages.limit(0), ["page_id"]).count() == 0
+
+
+def test_density_finds_the_articles_that_tags_name(spark, data_root):
+    for row in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("html").collect():
+        unnamed = re.sub(r"<(/?)(article|main)\b", r"<\1div", row.html or "")
+        assert main_text(unnamed) == main_text(row.html or "")
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div>" * 100_000 + "<p>deep") == "deep"
+    assert time.process_time() - start < 20
