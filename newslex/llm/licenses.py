@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,14 +86,35 @@ TEMPLATES = {
         or promote products derived from this software without specific prior written permission.""",
                      "Use of this source code is governed by a BSD-style license."],
     "CC0-1.0": ["Released under CC0 1.0.", "Licensed under CC0 1.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1."],
+    "GPL-1.0": ["Licensed under the GNU General Public License, version 1."],
 }
 
-_words = re.compile(r"[^\W_]+").findall
+#: Creative Commons licences: what their codes stand for, and the versions with their last words.
+CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+for _codes in ("BY", "BY-NC", "BY-ND", "BY-SA", "BY-NC-ND", "BY-NC-SA"):
+    for _version, _last in VERSIONS.items():
+        _title = "-".join(CREATIVE_COMMONS[code] for code in _codes.split("-"))
+        TEMPLATES[f"CC-{_codes}-{_version}"] = [
+            f"Licensed under CC {_codes} {_version}.",
+            f"This work is licensed under a Creative Commons {_title} {_version} {_last} License."]
+
+#: Words that tell a licence from its neighbours, besides numbers. A match has all that its template has, and no other.
+TELLING = set("nc nd sa noncommercial noderivatives noderivs sharealike lesser library affero".split())
+#: Spellings of one word.
+SAME = {"noderivs": "noderivatives"}
+
+_find_words = re.compile(r"[^\W_]+").findall
+
+
+def _words(text: str) -> list[str]:
+    return [SAME.get(word, word) for word in _find_words(text)]
+
+
+def telling(words: list[str]) -> tuple[set[str], set[str]]:
+    """The numbers and the other telling words among these."""
+    return {w for w in words if w.isdecimal() and len(w) == 1}, TELLING.intersection(words)
 
 
 def pairs(words: list[str]) -> frozenset[tuple[str, str]]:
@@ -101,75 +126,113 @@ class LicenseMatcher:
 
     def __init__(self, templates: dict[str, list[str]], min_dice: float):
         self.min_dice = min_dice
-        self.templates = [(name, pairs(_words(text.lower()))) for name, texts in templates.items() for text in texts]
-        self.known = frozenset().union(*(t for _, t in self.templates))
+        split = [(name, _words(text.lower())) for name, texts in templates.items() for text in texts]
+        self.templates = [(name, pairs(words)) for name, words in split]
+        self.telling = [telling(words) for _, words in split]
+        self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for number, (_, template) in enumerate(self.templates):
+            for pair in template:
+                self.holders[pair].append(number)
         # Dice is at most 2 min(m, n) / (m + n), which bounds the size ratio of a match.
         self.spread = (2 - min_dice) / min_dice + 1e-9  # rounding must not rule out a match
         sizes = [len(t) for _, t in self.templates]
         self.least, self.most = min(sizes) / self.spread, max(sizes) * self.spread
+        self.best_of_line = lru_cache(maxsize=10_000)(lambda line: self.best(_words(line)))
+
+    def fits(self, number: int, words: list[str]) -> bool:
+        """Whether the telling words are those of the template."""
+        (numbers, others), (own_numbers, own_others) = self.telling[number], telling(words)
+        return numbers <= own_numbers and others == own_others
 
     def best(self, words: list[str]) -> tuple[float, str] | None:
         """The most alike template, the first in order of names among equals."""
         found = pairs(words)
-        if not self.least <= len(found) <= self.most or self.known.isdisjoint(found):
+        if not self.least <= len(found) <= self.most or self.holders.keys().isdisjoint(found):
             return None
-        scores = [(2 * len(found & template) / (len(found) + len(template)), name)
-                  for name, template in self.templates
+        scores = [(-2 * len(found & template) / (len(found) + len(template)), name, number)
+                  for number, (name, template) in enumerate(self.templates)
                   if len(template) <= len(found) * self.spread and len(found) <= len(template) * self.spread]
-        dice, name = min(((-dice, name) for dice, name in scores), default=(0, ""))
-        return (-dice, name) if -dice >= self.min_dice else None
+        for minus, name, number in sorted(scores):
+            if -minus < self.min_dice:
+                break
+            if self.fits(number, words):
+                return -minus, name
+        return None
 
     def windows(self, words: list[str]) -> Iterator[tuple[int, float, str, int, int]]:
         """Runs of words that are like a template: common pairs, Dice, name, first and last word."""
         found = list(zip(words, words[1:], strict=False))
-        places: dict[tuple[str, str], list[int]] = {}
+        places: dict[tuple[str, str], list[int]] = defaultdict(list)
         for i, pair in enumerate(found):
-            if pair in self.known:
-                places.setdefault(pair, []).append(i)
-        for name, template in self.templates:
-            common = places.keys() & template
-            least = len(template) / self.spread
-            if len(common) < least:
+            if pair in self.holders:
+                places[pair].append(i)
+        common = Counter(number for pair in places for number in self.holders[pair])
+        present = telling(words)
+        for number, count in common.items():
+            name, template = self.templates[number]
+            if count < len(template) / self.spread or any(own - all_ for own, all_ in zip(self.telling[number], present, strict=True)):
                 continue
-            at = sorted(i for pair in common for i in places[pair])
-            for k, start in enumerate(at):
-                # Repeated pairs count once, so a window may be longer than its set of pairs.
-                stop = bisect_right(at, start + 3 * len(template), k)
-                if stop - k < least:
+            at = sorted(i for pair in template & places.keys() for i in places[pair])
+            k = 0
+            while k < len(at):
+                best = self.window(found, template, at, k)
+                if best[0] < self.min_dice:
+                    k += 1
                     continue
-                seen, shared, done, best = set(), 0, start, (0.0, 0, 0)
-                for end in at[k:stop]:
-                    seen.update(found[done:end + 1])
-                    done = end + 1
-                    if len(seen) > len(template) * self.spread:
-                        break
-                    shared = len(seen & template)
-                    best = max(best, (2 * shared / (len(seen) + len(template)), shared, end))
-                if best[0] >= self.min_dice:
-                    yield best[1], best[0], name, start, best[2] + 1
+                # A later start within this window may leave out words that don't belong to the notice.
+                later = (self.window(found, template, at, j) for j in range(k + 1, min(k + len(template) // 3 + 1, len(at))))
+                dice, shared, start, end = max([best, *later], key=itemgetter(0))
+                if self.fits(number, words[start:end + 2]):
+                    yield shared, dice, name, start, end + 1
+                k = bisect_right(at, end, k)
+
+    def window(self, found: list[tuple[str, str]], template: frozenset[tuple[str, str]], at: list[int],
+               k: int) -> tuple[float, int, int, int]:
+        """The most alike run of pairs that starts at the k-th common one: Dice, common pairs, start and end."""
+        start, seen, shared, done = at[k], set(), 0, at[k]
+        best = (0.0, 0, start, start)
+        if k + len(template) / self.spread > len(at):
+            return best
+        # Repeated pairs count once, so a window may be longer than its set of pairs.
+        for end in at[k:bisect_right(at, start + 3 * len(template), k)]:
+            seen.update(found[done:end])
+            done = end + 1
+            if found[end] not in seen:
+                seen.add(found[end])
+                shared += 1
+            if len(seen) > len(template) * self.spread:
+                break
+            best = max(best, (2 * shared / (len(seen) + len(template)), shared, start, end))
+        return best
 
     def matches(self, text: str) -> Iterator[dict]:
         """Licences of lines, of paragraphs and of runs of words within them, with their first and last line."""
-        lines = [_words(line) for line in text.lower().split("\n")]
-        whole = list(self.whole_matches(lines))
+        texts = text.lower().split("\n")
+        lines = [_words(line) for line in texts]
+        whole = list(self.whole_matches(texts, lines))
         yield from whole
-        line_of = [number for number, words in enumerate(lines) for _ in words]
         taken = {n for m in whole for n in range(m["first_line"], m["last_line"] + 1)}
+        for free, group in groupby(range(len(lines)), lambda n: n not in taken):
+            if free:
+                yield from self.matches_within(lines, list(group))
+
+    def matches_within(self, lines: list[list[str]], numbers: list[int]) -> Iterator[dict]:
+        """Licences of runs of words in neighbouring lines. The run that explains most of the text rules out others."""
+        line_of = [n for n in numbers for _ in lines[n]]
         used: list[tuple[int, int]] = []
-        # The window that explains most of the text comes first and rules out those that overlap it.
-        for _, dice, name, start, end in sorted(self.windows([w for words in lines for w in words]),
+        for _, dice, name, start, end in sorted(self.windows([w for n in numbers for w in lines[n]]),
                                                 key=lambda m: (-m[0], -m[1], m[2], m[3])):
-            span = range(line_of[start], line_of[end] + 1)
-            if taken.isdisjoint(span) and all(end < a or b < start for a, b in used):
-                used.append((start, end))
-                yield {"license": name, "dice": dice, "first_line": span[0], "last_line": span[-1]}
+            place = bisect_right(used, (start, end))
+            if (place == 0 or used[place - 1][1] < start) and (place == len(used) or end < used[place][0]):
+                used.insert(place, (start, end))
+                yield {"license": name, "dice": dice, "first_line": line_of[start], "last_line": line_of[end]}
 
-    def whole_matches(self, lines: list[list[str]]) -> Iterator[dict]:
+    def whole_matches(self, texts: list[str], lines: list[list[str]]) -> Iterator[dict]:
         """Licences of whole lines and whole paragraphs."""
         paragraph: list[str] = []
         start = 0
         for number, words in enumerate([*lines, []]):
-            if words and (found := self.best(words)):
+            if words and (found := self.best_of_line(texts[number])):
                 yield {"license": found[1], "dice": found[0], "first_line": number, "last_line": number}
             if words:
                 paragraph += words

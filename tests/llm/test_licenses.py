@@ -1,6 +1,7 @@
 """Licence notices are named, and texts that only look similar are not."""
 
 import random
+import time
 
 import pytest
 
@@ -63,6 +64,39 @@ def test_size_bounds_rule_out_no_match():
         for _ in range(rng.randint(0, 4)):
             words.insert(rng.randrange(len(words)), rng.choice(["the", "x", "license", "2"]))
         found = pairs(words)
-        best = max(2 * len(found & t) / (len(found) + len(t)) for _, t in matcher.templates)
+        best = max((2 * len(found & t) / (len(found) + len(t)) for i, (_, t) in enumerate(matcher.templates)
+                    if matcher.fits(i, words)), default=0)
         got = matcher.best(words)
         assert got[0] == best if best >= 0.8 else got is None
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+    ("Creative Commons Attribution-NoDerivatives 4.0 International", "CC-BY-ND-4.0"),
+    ("Creative Commons Attribution-NoDerivs 3.0 Unported", "CC-BY-ND-3.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", "CC-BY-NC-SA-4.0"),
+    ("Creative Commons Attribution 3.0 Unported", "CC-BY-3.0"),
+    ("Creative Commons Attribution 4.0 International", "CC-BY-4.0"),
+    ("Creative Commons Attribution 5.0 International", None),
+])
+def test_neighbouring_licences_are_told_apart(text, name):
+    matcher = LicenseMatcher(TEMPLATES, 0.8)
+    for before, after in (("", ""), ("The data of the project are old. ", " It was added by the authors last year.")):
+        found = matcher.matches(f"{before}This work is licensed under a {text} License.{after}")
+        assert [m["license"] for m in found] == ([name] if name else [])
+
+
+def test_other_versions_are_not_the_known_ones():
+    matcher = LicenseMatcher(TEMPLATES, 0.8)
+    texts = ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
+             TEMPLATES["GPL-2.0"][2].replace("version 2", "version 1")]
+    assert [list(matcher.matches(t)) for t in texts] == [[], []]
+
+
+def test_text_full_of_notices():
+    matcher = LicenseMatcher(TEMPLATES, 0.8)
+    lines = [f"File {i} of many. {texts[-1]} See the authors." for i, texts in enumerate(TEMPLATES.values())]
+    text = "\n\n".join(" ".join(line.split()) for line in lines * 40)
+    start = time.process_time()
+    assert len({m["license"] for m in matcher.matches(text)}) >= len(TEMPLATES) - 2
+    assert time.process_time() - start < 20 * len(text) / 1e6 + 5
