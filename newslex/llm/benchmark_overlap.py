@@ -79,6 +79,12 @@ def with_fingerprints(df: DataFrame, short_sizes: list[int]) -> DataFrame:
             .drop("grams", "lows"))
 
 
+def around(mark: Column) -> list[Column]:
+    """The words around a mark, which is all that a comparison needs, and how many of them stand before it."""
+    return [F.least(mark["at"] - 1, F.lit(SPAN - 1)).alias("before"),
+            F.slice("words", F.greatest(mark["at"] - SPAN + 1, F.lit(1)), SPAN - 1 + WINDOW).alias("near")]
+
+
 def benchmark_marks(items: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, list[int]]:
     """Fingerprints of the items, one row per hash and place, and the sizes of short items.
 
@@ -99,8 +105,8 @@ def benchmark_marks(items: DataFrame, id_col: str, text_col: str) -> tuple[DataF
     # explode() would make the optimizer add a filter on the marks below the grouping,
     # where all of them would be computed anew for every word.
     marks = (long_marks.unionByName(short_marks)
-             .select("item_ids", "length", F.col("words").alias("item_words"), F.explode_outer("marks").alias("mark"))
-             .select("item_ids", "length", "item_words", F.col("mark.at").alias("item_at"), "mark.hash"))
+             .select("item_ids", "length", "words", F.explode_outer("marks").alias("mark"))
+             .select("item_ids", "length", "mark.hash", F.struct(*around(F.col("mark"))).alias("item")))
     if (totals["n_words"] or 0) <= BROADCAST_WORDS:
         marks = F.broadcast(marks)
     return marks, totals["short"]
@@ -123,27 +129,26 @@ def find_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     read = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        word_hashes(text_col).alias("words"))
     marked = with_fingerprints(read, short_sizes)
-    # Each mark takes along the words around it, which is all that a comparison needs.
-    around = F.transform("marks", lambda m: F.struct(
-        m["at"].alias("at"), m["hash"].alias("hash"), F.least(m["at"] - 1, F.lit(SPAN - 1)).alias("before"),
-        F.slice("words", F.greatest(m["at"] - SPAN + 1, F.lit(1)), SPAN - 1 + WINDOW).alias("near")))
+    own_marks = F.transform("marks", lambda m: F.struct(m["at"].alias("at"), m["hash"].alias("hash"), *around(m)))
     # Every document also sends one mark that matches nothing, so that it stays in the result.
     own = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64("row", F.lit("row")).alias("hash"),
                            F.lit(0).alias("before"), F.array().cast("array<bigint>").alias("near")))
-    sent = (marked.select("row", "id", F.size("words").alias("n_words"), F.explode(F.concat(around, own)).alias("mark"))
+    sent = (marked.select("row", "id", F.size("words").alias("n_words"), F.explode(F.concat(own_marks, own)).alias("mark"))
             .select("row", "id", "n_words", "mark.*"))
     met = (sent.join(marks, "hash", "left")
-           .where(F.col("item_at").isNotNull() | (F.col("at") == 0)))
+           .where(F.col("item").isNotNull() | (F.col("at") == 0)))
 
     def same(back: Column) -> Column:
         """Whether the windows that start ``back`` words before the mark are equal."""
-        inside = (F.col("before") >= back) & (F.col("item_at") > back)
-        own_words = F.slice("near", F.greatest(F.col("before") + 1 - back, F.lit(1)), F.col("length"))
-        item_words = F.slice("item_words", F.greatest(F.col("item_at") - back, F.lit(1)), F.col("length"))
-        return inside & (F.size(item_words) == F.col("length")) & (own_words == item_words)
+        def window(before: Column, near: Column) -> Column:
+            return F.slice(near, F.greatest(before + 1 - back, F.lit(1)), F.col("length"))
+
+        inside = (F.col("before") >= back) & (F.col("item.before") >= back)
+        item_words = window(F.col("item.before"), F.col("item.near"))
+        return inside & (F.size(item_words) == F.col("length")) & (window(F.col("before"), F.col("near")) == item_words)
 
     back = F.filter(F.sequence(F.lit(0), F.lit(SPAN - 1)), same)
-    found = (met.withColumn("back", F.when(F.col("item_at").isNotNull() & (F.col("at") > 0), back))
+    found = (met.withColumn("back", F.when(F.col("item").isNotNull() & (F.col("at") > 0), back))
              .select("row", "id", "n_words",
                      F.transform("back", lambda o: F.struct((F.col("at") - o).alias("start"), F.col("length").alias("length")))
                      .alias("spans"),

@@ -76,3 +76,11 @@ def test_long_text(spark, make_docs):
     row = find_overlaps(make_docs([(1, text)]), spark.createDataFrame([(9, passage)], "item_id bigint, text string")
                         ).select("n_words", covered_words(F.col("spans")).alias("n_hit")).first()
     assert tuple(row) == (40_012, 12)
+
+
+def test_very_long_item(spark, make_docs):
+    item = " ".join(f"w{i}" for i in range(1_000_000))
+    docs = [(1, "before " + " ".join(f"w{i}" for i in range(700_000, 700_030))), (2, "w1 w3")]
+    found = find_overlaps(make_docs(docs), spark.createDataFrame([(9, item)], "item_id bigint, text string"))
+    got = found.select("doc_id", covered_words("spans").alias("n_hit")).collect()
+    assert sorted(map(tuple, got)) == [(1, 30), (2, 0)]
