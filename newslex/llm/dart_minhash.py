@@ -104,8 +104,8 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def band_keys(texts: list[str]) -> pa.Array:
     """A list of one key per band for each text; texts without words have none."""
     words = read_words([t.lower() for t in texts])
-    owner, hashes, _ = shingles(words)
-    coordinates = signatures(owner, hashes, np.ones(len(owner)), len(texts), BANDS * BAND_ROWS)
+    owner, hashes, counts = shingles(words)
+    coordinates = signatures(owner, hashes, counts.astype(float), len(texts), BANDS * BAND_ROWS)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), 1))
     for i in range(BAND_ROWS):
         keys = mix(keys + coordinates[:, i::BAND_ROWS])
@@ -115,15 +115,16 @@ def band_keys(texts: list[str]) -> pa.Array:
 
 
 def similarity(left: list[str], right: list[str]) -> np.ndarray:
-    """Jaccard similarity of the shingle sets of each pair of texts."""
-    owner, hashes, _ = shingles(read_words([t.lower() for t in left + right]))
+    """Weighted Jaccard similarity of each pair of texts: a shingle weighs as much as it occurs."""
+    owner, hashes, counts = shingles(read_words([t.lower() for t in left + right]))
     n = len(left)
-    size = np.bincount(owner, minlength=2 * n)
     pair = owner % n
+    total = np.bincount(pair, counts, n)
     order = np.lexsort((hashes, pair))
-    pair, hashes = pair[order], hashes[order]
-    both = np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1])], minlength=n)
-    return both / np.maximum(size[:n] + size[n:] - both, 1)
+    pair, hashes, counts = pair[order], hashes[order], counts[order]
+    shared = (pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1])
+    both = np.bincount(pair[1:][shared], np.minimum(counts[1:], counts[:-1])[shared], n)
+    return both / np.maximum(total - both, 1)
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -143,13 +144,15 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) ->
 
 
 def parities(texts: list[str]) -> dict[str, object]:
-    """The number of distinct shingles of each text, and for each slot whether an odd number of them falls in it."""
-    owner, hashes, _ = shingles(read_words([t.lower() for t in texts]))
+    """The number of shingles of each text, and for each slot whether an odd number of them falls in it."""
+    owner, hashes, counts = shingles(read_words([t.lower() for t in texts]))
+    size = np.bincount(owner, counts, len(texts)).astype(np.int64)
+    owner, hashes = owner[counts % 2 == 1], hashes[counts % 2 == 1]
     bits = np.zeros(len(texts) * PARITY_WORDS, np.uint64)
     word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
     np.bitwise_xor.at(bits, owner * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
     offsets = pa.array(np.arange(len(texts) + 1) * PARITY_WORDS, pa.int32())
-    return {"size": np.bincount(owner, minlength=len(texts)),
+    return {"size": size,
             "bits": pa.ListArray.from_arrays(offsets, pa.array(bits.view(np.int64)))}
 
 
@@ -158,7 +161,7 @@ def pairs_between_classes(members: DataFrame, texts: DataFrame, min_similarity:
 
     ``members`` has the ``key`` of each bucket of a ``node``, and ``texts`` the
     ``class_id`` and ``text`` of each node. Each slot in which the parities of
-    two texts differ holds a shingle that only one of them has. Similar texts
+    two texts differ holds a shingle that one of them has more often. Similar texts
     have few such shingles, so no similar pair is ruled out.
     """
     marked = map_texts(texts, ["node", "class_id"], "text", lambda: parities, "size bigint, bits array<bigint>")
@@ -177,9 +180,9 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near copies of every document: ``doc_id``, ``class_id``.
 
-    Texts are near copies if the sets of their runs of five lower-cased words
-    have a Jaccard similarity of at least ``min_similarity``; classes also join
-    texts that are linked through others. A class is named by its smallest id.
+    Texts are near copies if their runs of five lower-cased words have a
+    Jaccard similarity of at least ``min_similarity``, in which a run weighs as
+    much as it occurs; classes also join texts that are linked through others. A class is named by its smallest id.
     Null, empty and blank texts are each a class of their own. Rows that
     repeat an id share a class, and rows without an id come back with a null
     class. Columns other than the two named are ignored.

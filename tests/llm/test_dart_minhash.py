@@ -1,27 +1,28 @@
 """Signatures estimate weighted similarity, and classes equal a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
 from newslex.llm.dart_minhash import duplicate_classes, signatures, similarity
 
 
-def shingle_set(text):
+def shingle_counts(text):
     words = (text or "").lower().split()
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
 
 def brute_force(docs):
     """Classes by comparing all pairs and following the links."""
     low = {d: d for d, _ in docs}
-    sets = [(d, shingle_set(t)) for d, t in docs]
+    sets = [(d, shingle_counts(t)) for d, t in docs]
     changed = True
     while changed:
         changed = False
         for a, x in sets:
             for b, y in sets:
-                if x and y and len(x & y) >= 0.8 * len(x | y) and low[a] != low[b]:
+                if x and y and (x & y).total() >= 0.8 * (x | y).total() and low[a] != low[b]:
                     low[a] = low[b] = min(low[a], low[b])
                     changed = True
     return low
@@ -46,6 +47,9 @@ def test_classes_equal_brute_force(make_docs):
             docs.append((len(docs), " ".join(words)))
             words = list(words)
             words[rng.randrange(len(words))] = f"new{len(docs)}"
+    # Alike as sets, but one repeats a line that the other has once.
+    line = "a line that stands in many texts "
+    docs += [(910, line * 12), (911, line), (912, line * 11)]
     docs += [(900, None), (901, ""), (902, " \n"), (903, docs[0][1].upper()), (904, docs[5][1])]
     got = {r["doc_id"]: r["class_id"] for r in duplicate_classes(make_docs(docs)).collect()}
     assert got == brute_force(docs)
