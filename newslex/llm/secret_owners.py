@@ -9,7 +9,7 @@ with its owner looks live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslex.session import ensure_checkpoint_dir
@@ -28,34 +28,41 @@ KINDS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 
-SPAN = "start: bigint, kind: int, end: bigint, value_start: bigint, hash: bigint"
+#: Texts are cut into pieces of so many characters while values are replaced in them.
+PIECE = 65_536
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """Matches of one kind: code points from start to end (exclusive), and the value's hash.
-
-    A match starts after the texts between the matches and the matches before
-    it, so the positions are running sums of lengths.
-    """
-    pattern, group, least = KINDS[kind]
+def _matches(text: Column, kind: str) -> Column:
+    """Matches of one kind in order: the characters before each, its own and its value's, and the value's hash."""
+    pattern, group, _ = KINDS[kind]
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    number = list(KINDS).index(kind)
-    none = F.from_json(F.lit("[]"), f"array<struct<{SPAN}>>")
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+    found = F.transform(F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value")), lambda m, i: F.struct(
+        F.lit(list(KINDS).index(kind)).alias("kind"), i.alias("turn"), F.char_length(m["gap"]).alias("gap"),
+        F.char_length(m["match"]).alias("size"), F.char_length(m["value"]).alias("value"), F.xxhash64(m["value"]).alias("hash")))
+    none = F.from_json(F.lit("[]"), "array<struct<kind: int, turn: int, gap: int, size: int, value: int, hash: bigint>>")
+    return F.when(text.rlike(pattern), found).otherwise(none)
+
 
-    def add(done: Column, match: Column) -> Column:
-        start = done["upto"] + F.char_length(match["gap"])
-        end = start + F.char_length(match["match"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"),
-                        (end - F.char_length(match["value"])).alias("value_start"),
-                        F.xxhash64(match["value"]).alias("hash"))
-        kept = F.when(F.char_length(match["value"]) >= least, F.concat(done["spans"], F.array(span)))
-        return F.struct(end.alias("upto"), kept.otherwise(done["spans"]).alias("spans"))
+def _spans(marked: DataFrame) -> DataFrame:
+    """One row for each span: row, repo, owner, kind, start, end, value_start, hash.
 
-    found = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)).alias("gap"),
-                         matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).cast("bigint").alias("upto"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, start, add, lambda done: done["spans"])).otherwise(none)
+    Tokens of the kind opaque that overlap another span are left out.
+    """
+    each = marked.select("row", "repo", "owner", F.explode("matches").alias("m")).select("row", "repo", "owner", "m.*")
+    upto = Window.partitionBy("row", "kind").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("gap") + F.col("size")).over(upto)
+    least = F.get(F.array(*(F.lit(n) for _, _, n in KINDS.values())), F.col("kind"))
+    placed = (each.withColumn("end", end).where(F.col("value") >= least)
+              .select("row", "repo", "owner", "kind", (F.col("end") - F.col("size")).alias("start"), "end",
+                      (F.col("end") - F.col("value")).alias("value_start"), "hash"))
+    base, rows = F.col("kind") < len(BASE_KINDS), Window.partitionBy("row")
+    before = rows.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    after = rows.orderBy(F.col("start").desc(), F.col("kind").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    met = F.greatest(F.coalesce(F.max(F.when(base, F.col("end"))).over(before) > F.col("start"), F.lit(False)),
+                     F.coalesce(F.min(F.when(base, F.col("start"))).over(after) < F.col("end"), F.lit(False)))
+    return placed.withColumn("met", met).where(base | ~F.col("met")).drop("met")
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id",
@@ -74,23 +81,19 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    read = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.col(repo_col).alias("repo"), F.col(owner_col).alias("owner"),
-                       *(_spans(text, kind).alias(kind) for kind in KINDS))
-    base = F.concat(*BASE_KINDS)
-    opaque = F.filter("opaque", lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    # Without the texts this table is small; it is written once and read twice.
-    marked = read.select("row", "id", "repo", "owner", F.concat(base, opaque).alias("spans")).checkpoint()
-    each = marked.select("row", "id", "repo", "owner", F.explode("spans").alias("span"))
-    owners = (each.select(F.col("span.hash").alias("hash"), "repo", "owner").distinct()
+    # Without the texts this table is small; it is written once and read several times.
+    marked = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                         F.col(repo_col).alias("repo"), F.col(owner_col).alias("owner"),
+                         F.concat(*(_matches(text, kind) for kind in KINDS)).alias("matches")).checkpoint()
+    each = _spans(marked)
+    owners = (each.select("hash", "repo", "owner").distinct()
               .groupBy("hash").agg(F.count_distinct("repo").alias("n_repos"),
                                    F.count_distinct("owner").alias("n_owners")))
     live = F.col("n_owners") < example_owners
     names = F.array(*map(F.lit, KINDS))
-    judged = (each.withColumn("hash", F.col("span.hash")).join(owners, "hash")
-              .where(live | (F.col("span.kind") < len(BASE_KINDS)))
+    judged = (each.join(owners, "hash").where(live | (F.col("kind") < len(BASE_KINDS)))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-                  "span.start", "span.kind", "span.end", "span.value_start", "n_repos", "n_owners",
+                  "start", "kind", "end", "value_start", "n_repos", "n_owners",
                   live.alias("live")))).alias("spans"))
               .select("row", F.transform("spans", lambda s: F.struct(
                   s["start"].alias("start"), s["end"].alias("end"), s["value_start"].alias("value_start"),
@@ -104,16 +107,30 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
     """The text with the values of all live spans replaced by ``mark``."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("upto"))
-
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substring(whole, (done["upto"] + 1).cast("int"), (span["value_start"] - done["upto"]).cast("int"))
-        return F.when(span["value_start"] >= done["upto"], F.struct(
-            F.concat(done["out"], gap, F.lit(mark)).alias("out"), span["end"].alias("upto"))
-        ).otherwise(F.struct(done["out"].alias("out"), F.greatest(done["upto"], span["end"]).alias("upto")))
-
-    return F.aggregate(F.filter(spans, lambda s: s["live"]), start, cut, lambda done: F.concat(
-        done["out"], F.substring(whole, (done["upto"] + 1).cast("int"), F.char_length(whole))))
+    values = F.array_sort(F.transform(F.filter(spans, lambda s: s["live"]),
+                                      lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end"))))
+
+    def clean(live: Column, piece: Column, number: Column) -> Column:
+        """One piece of the text; a value that began in an earlier piece has its mark there."""
+        first = number.cast("bigint") * PIECE
+        own = F.filter(live, lambda s: (s["start"] >= first) & (s["start"] < first + PIECE))
+        covered = F.array_max(F.transform(F.filter(live, lambda s: s["start"] < first), lambda s: s["end"]))
+
+        def part(start: Column, end: Column) -> Column:
+            return F.substring(piece, (start - first + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+
+        def cut(done: Column, span: Column) -> Column:
+            out = F.when(span["start"] >= done["upto"], F.concat(done["out"], part(done["upto"], span["start"]), F.lit(mark)))
+            return F.struct(out.otherwise(done["out"]).alias("out"), F.greatest(done["upto"], span["end"]).alias("upto"))
+
+        return F.aggregate(own, F.struct(F.lit("").alias("out"), F.greatest(first, covered).alias("upto")), cut,
+                           lambda done: F.concat(done["out"], part(F.least(done["upto"], first + PIECE), first + PIECE)))
+
+    pieces = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    # The inner function names the sorted values, which would be sorted anew for every piece.
+    cleaned = F.transform(F.array(values), lambda live: F.array_join(F.transform(
+        pieces, lambda piece, number: clean(live, piece, number)), ""))
+    return F.when(F.exists(spans, lambda s: s["live"]), F.get(cleaned, 0)).otherwise(whole)
 
 
 def _listed(spans: Column) -> Column:
