@@ -1,6 +1,8 @@
 """Graph jobs against brute-force versions on small made-up feeds."""
 
 import itertools
+import random
+from fractions import Fraction
 
 from newslex.operators.tokens import segment_best
 from newslex.plans import graphs, headlines
@@ -118,3 +120,20 @@ def test_terms_of_like_contexts_have_like_vectors(spark):
            for a in ("red", "bank") for b in ("blue", "fund")}
     assert len(vectors) == 12
     assert min(dot["red", "blue"], dot["bank", "fund"]) > 0.9 > 0.6 > max(dot["red", "fund"], dot["bank", "blue"])
+
+
+def test_similarity_of_very_frequent_words_is_exact(spark):
+    draw = random.Random(4)
+    vectors = {f"s{i:02}": {t: draw.randint(1, 3_000_000) for t in draw.sample("abcdefg", 4)} for i in range(25)}
+    vectors["t1"] = {t: 7 * n for t, n in vectors["s01"].items()}  # ties with s01 for every other code
+    counts = spark.createDataFrame([(c, t, n) for c, v in vectors.items() for t, n in v.items()], "code string, term string, freq bigint")
+    got = {(r.code, r["rank"]): (r.other, r.similarity) for r in graphs.most_similar(counts, 5).collect()}
+    for code, own in vectors.items():
+        others = []
+        for other, v in vectors.items():
+            dot = sum(n * v.get(t, 0) for t, n in own.items())
+            if other != code and dot:
+                others.append((-Fraction(dot * dot, sum(n * n for n in v.values())), other))
+        for rank, (minus, other) in enumerate(sorted(others)[:5], 1):
+            assert got[code, rank][0] == other
+            assert abs(got[code, rank][1] ** 2 - float(-minus / sum(n * n for n in own.values()))) < 1e-9
