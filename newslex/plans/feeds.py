@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslex.functions.text import epoch_seconds, valid_event_time
+from newslex.operators.ordering import running
 from newslex.plans import common, sql_parts
 from newslex.sources import news as news_src
 
@@ -122,6 +123,39 @@ def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                       "urls", "min_date", "max_date", "modified")
 
 
+def feed_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feed is ahead of each other one on the news that both carry.
+
+    A feed is the fourth part of a file's path. Columns: feed, other, shared
+    (URLs that both carry), earlier (those that reached ``feed`` first) and
+    median_lead, the exact median of the lead in seconds, negative if ``feed``
+    is mostly later. Leads are counted before they are ranked, and ranked range
+    by range, so two feeds may share any number of URLs.
+    """
+    folders = F.split("path", "/")
+    arrivals = (common.news6(spark, data_dir).where(F.size(folders) > 4)
+                .groupBy("url", F.get(folders, F.lit(3)).alias("feed")).agg(F.min(F.unix_micros("modified")).alias("at")))
+    later = arrivals.select("url", F.col("feed").alias("other"), F.col("at").alias("other_at"))
+    leads = (arrivals.join(later, "url").where(F.col("feed") < F.col("other"))
+             .groupBy(F.struct("feed", "other").alias("pair"), (F.col("other_at") - F.col("at")).alias("lead"))
+             .agg(F.count(F.lit(1)).alias("urls")))
+    ranked = running(leads, [F.col("lead")], {"upto": "urls"}, by="pair")
+    lead, urls, twice = F.col("lead"), F.col("urls"), 2 * F.col("upto")
+    shared = ranked.groupBy("pair").agg(
+        F.sum("urls").alias("shared"), F.coalesce(F.sum(F.when(lead > 0, urls)), F.lit(0)).alias("ahead"),
+        F.coalesce(F.sum(F.when(lead < 0, urls)), F.lit(0)).alias("behind"))
+    # Twice the median: the sum of the two middle leads, or of the middle one with itself.
+    middle = ranked.join(shared, "pair").groupBy("pair", "shared", "ahead", "behind").agg(
+        (F.min(F.when(twice >= F.col("shared"), lead)) + F.min(F.when(twice > F.col("shared"), lead))).alias("middle"))
+    both_ways = F.array(
+        F.struct(F.col("pair.feed").alias("feed"), F.col("pair.other").alias("other"), "shared",
+                 F.col("ahead").alias("earlier"), (F.col("middle") / 2e6).alias("median_lead")),
+        F.struct(F.col("pair.other").alias("feed"), F.col("pair.feed").alias("other"), "shared",
+                 F.col("behind").alias("earlier"), ((0 - F.col("middle")) / 2e6).alias("median_lead")))
+    return middle.select(F.inline(both_ways))
+
+
+
 NEWS6_PARSE_SQL = f"""WITH {sql_parts.NEWS6}
 SELECT path, "offset", file, code, name, date, time, title, url FROM news6"""
 
@@ -201,3 +235,10 @@ SELECT path, count(*) AS lines, count(*) FILTER (WHERE len(f) >= 6) AS parsed,
        max(modified) AS modified
 FROM (SELECT *, regexp_extract_all(line, '{sql_parts.FIELD_RE}') AS f FROM news6_lines)
 GROUP BY path"""
+
+FEED_LEAD_TIMES_SQL = f"""WITH {sql_parts.NEWS6},
+arrivals AS (SELECT url, split_part(path, '/', 4) AS feed, min(epoch_us(modified)) AS at
+             FROM news6 WHERE len(string_split(path, '/')) > 4 GROUP BY ALL)
+SELECT a.feed, b.feed AS other, count(*) AS shared, count(*) FILTER (WHERE a.at < b.at) AS earlier,
+       median((b.at - a.at) / 1e6) AS median_lead
+FROM arrivals a JOIN arrivals b ON a.url = b.url AND a.feed <> b.feed GROUP BY ALL"""

@@ -137,3 +137,18 @@ def test_similarity_of_very_frequent_words_is_exact(spark):
         for rank, (minus, other) in enumerate(sorted(others)[:5], 1):
             assert got[code, rank][0] == other
             assert abs(got[code, rank][1] ** 2 - float(-minus / sum(n * n for n in own.values()))) < 1e-9
+
+
+def test_neighbours_are_found_across_blocks(spark):
+    draw = random.Random(7)
+    # All codes share two terms; there are more codes than fit in two blocks, many of them alike.
+    vectors = {f"s{i:03}": {"x": draw.randint(1, 3), "y": draw.randint(1, 3), draw.choice("abcdef"): draw.randint(1, 4)}
+               for i in range(600)}
+    counts = spark.createDataFrame([(c, t, n) for c, v in vectors.items() for t, n in v.items()], "code string, term string, freq bigint")
+    got = {(r.code, r["rank"]): r.other for r in graphs.most_similar(counts, 5).collect()}
+    assert len(got) == 5 * len(vectors)
+    norm2 = {c: sum(n * n for n in v.values()) for c, v in vectors.items()}
+    for code in draw.sample(sorted(vectors), 60):
+        scored = sorted((-Fraction(sum(n * v.get(t, 0) for t, n in vectors[code].items()) ** 2, norm2[other]), other)
+                        for other, v in vectors.items() if other != code)
+        assert [got[code, rank] for rank in range(1, 6)] == [other for _, other in scored[:5]]
