@@ -45,3 +45,27 @@ def test_index_grows_by_batches(spark, tmp_path):
     got = feeds.word_index(spark, str(landing), words(spark), work)
     assert sorted((r.term, r.file, r.tf) for r in got.collect()) == sorted(
         (t, f, 1) for t in ("白酒", "增长") for f in ("a.txt", "a.txt", "b.txt"))
+
+
+def test_files_of_one_batch_keep_their_own_watermarks(spark, tmp_path):
+    landing, work = tmp_path / "in", str(tmp_path / "work")
+    for name, hours in {"a": [0, 1, 1], "b": [1, 30], "c": [1, 5, 6, 31]}.items():
+        land(spark, landing, name, hours)
+    got = feeds.stock_hourly_volume(spark, str(landing), work).collect()
+    hours = {int((r.window_start - dt.datetime(2024, 1, 1)).total_seconds() // 3600): r.lines for r in got}
+    assert len(got) == len(hours) and hours == {0: 1, 1: 3, 6: 1, 30: 1, 31: 1}
+    meta = spark.read.parquet(f"{work}/meta")
+    assert [(r.batch_id, r.dropped) for r in meta.collect()] == [(0, 2)]
+
+
+def test_urls_seen_in_earlier_batches_are_not_new(spark, tmp_path):
+    landing, work = tmp_path / "in", str(tmp_path / "work")
+    land(spark, landing, "b", [0, 1])
+    land(spark, landing, "c", [2])
+    assert feeds.news_dedup(spark, str(landing), work).count() == 3
+    again = spark.read.parquet(str(landing)).withColumn("path", feeds.F.lit("/f/a.txt"))
+    again.coalesce(1).write.mode("append").parquet(str(landing))
+    land(spark, landing, "d", [3])
+    got = feeds.news_dedup(spark, str(landing), work).collect()
+    assert sorted((r.path, r.offset) for r in got) == [("/f/b.txt", 0), ("/f/b.txt", 1), ("/f/c.txt", 0), ("/f/d.txt", 0)]
+    assert spark.read.parquet(f"{work}/first").select("batch_id").distinct().count() == 2
