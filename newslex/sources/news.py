@@ -6,7 +6,7 @@ Two layouts exist:
 * five fields - ``code date time title url`` (index feed; ``name`` is null)
 
 Fields are maximal runs of non-separator characters (see
-``functions.text.FIELD_PATTERN``). Lines with at least as many fields as the
+``functions.text.FIELD_SEPARATORS``). Lines with at least as many fields as the
 layout become typed rows, verbatim, extra fields ignored. Shorter lines are
 either dropped (``mode='drop'``, and reported by ``quarantine``) or stop the
 job (``mode='fail'``).
@@ -25,9 +25,13 @@ LAYOUT_OF_TABLE = {"news6_lines": "six", "news5_lines": "five"}
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (array of field strings) and ``n_fields`` to a line table."""
-    parts = fields(F.col("line"))
-    return lines.withColumn("fields", parts).withColumn("n_fields", F.size("fields").cast("int"))
+    """Add ``fields`` (array of field strings) and ``n_fields`` to a line table.
+
+    Each line is split once. Spark would otherwise split it anew for every
+    field that a later filter names; it doesn't move filters below an explosion.
+    """
+    parts = F.explode(F.array(fields(F.col("line")))).alias("fields")
+    return lines.select("*", parts).withColumn("n_fields", F.size("fields").cast("int"))
 
 
 def parse_news(lines: DataFrame, layout: str = "six", mode: str = "drop",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from newslex.plans import articles, headlines, indexes
+from newslex.plans import articles, feeds, headlines, indexes
 
 
 @pytest.mark.parametrize("job", [
@@ -11,3 +11,8 @@ from newslex.plans import articles, headlines, indexes
 def test_each_text_is_cut_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_each_line_is_split_once(spark, sf0001):
+    plan = feeds.late_news_report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1
