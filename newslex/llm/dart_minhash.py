@@ -144,10 +144,15 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) ->
 
 
 def parities(texts: list[str]) -> dict[str, object]:
-    """The number of shingles of each text, and for each slot whether an odd number of them falls in it."""
+    """The number of shingles of each text, and for each slot whether an odd number of them falls in it.
+
+    Each occurrence of a shingle has a slot of its own. So texts that repeat a
+    phrase more and less often differ in about as many slots as repeats.
+    """
     owner, hashes, counts = shingles(read_words([t.lower() for t in texts]))
     size = np.bincount(owner, counts, len(texts)).astype(np.int64)
-    owner, hashes = owner[counts % 2 == 1], hashes[counts % 2 == 1]
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    owner, hashes = np.repeat(owner, counts), mix(np.repeat(hashes, counts) + turn.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     bits = np.zeros(len(texts) * PARITY_WORDS, np.uint64)
     word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
     np.bitwise_xor.at(bits, owner * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
@@ -161,8 +166,8 @@ def pairs_between_classes(members: DataFrame, texts: DataFrame, min_similarity:
 
     ``members`` has the ``key`` of each bucket of a ``node``, and ``texts`` the
     ``class_id`` and ``text`` of each node. Each slot in which the parities of
-    two texts differ holds a shingle that one of them has more often. Similar texts
-    have few such shingles, so no similar pair is ruled out.
+    two texts differ holds an occurrence of a shingle that the other text lacks.
+    Similar texts have few of them, so no similar pair is ruled out.
     """
     marked = map_texts(texts, ["node", "class_id"], "text", lambda: parities, "size bigint, bits array<bigint>")
     rows = members.join(marked, "node").checkpoint()

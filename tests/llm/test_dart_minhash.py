@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from newslex.llm.dart_minhash import duplicate_classes, signatures, similarity
+from newslex.llm.dart_minhash import duplicate_classes, pairs_between_classes, signatures, similarity
 
 
 def shingle_counts(text):
@@ -73,6 +73,14 @@ def test_pairs_hidden_in_a_large_family_are_found(make_docs):
     assert got == {i: i for i in range(600)} | {b: a for a, b in hidden.items()}
 
 
+def test_texts_that_repeat_a_phrase_unequally_are_not_compared(spark):
+    """Pairs of one bucket are compared only if their numbers of repeats are close."""
+    texts = spark.createDataFrame([(i, i, "is one " * n) for i, n in enumerate([100, 104, 200, 400])],
+                                  "node bigint, class_id bigint, text string")
+    members = texts.selectExpr("1L AS key", "node")
+    assert [tuple(r) for r in pairs_between_classes(members, texts, 0.8).collect()] == [(0, 1)]
+
+
 def test_repeated_ids_null_ids_and_empty_table(make_docs):
     docs = make_docs([(1, "a b"), (1, "c d"), (2, "c d"), (None, "e f"), (None, "a b")])
     got = sorted((r["doc_id"] or 0, r["class_id"] or 0) for r in duplicate_classes(docs).collect())
