@@ -35,6 +35,21 @@ def arcs(run: str, table: Table) -> list[list[tuple[int, float]]]:
     return found
 
 
+def pieces(run: str, table: Table) -> list[str]:
+    """A run cut wherever no word of the table reaches across.
+
+    The words of one piece don't depend on those of another, so the expected
+    counts of a run are the sums of those of its pieces.
+    """
+    found, begin, reach = [], 0, 0
+    for start, words in enumerate(arcs(run, table)):
+        if start and reach <= start:
+            found.append(run[begin:start])
+            begin = start
+        reach = max(reach, *(end for end, _ in words), start + 1)
+    return [*found, run[begin:]]
+
+
 def _log_sum(weights: list[float]) -> float:
     if len(weights) == 1:
         return weights[0]

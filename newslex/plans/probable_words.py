@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslex.functions.word_model import best_cut, expected_counts, word_table
+from newslex.functions.word_model import best_cut, expected_counts, pieces, word_table
 from newslex.operators.tokens import collect_terms, han_words
 from newslex.plans import common
 from newslex.session import ensure_checkpoint_dir
@@ -20,15 +20,35 @@ ROUNDS = 10
 LEAST = 1e-300
 
 
+def run_pieces(runs: DataFrame, probabilities: dict[str, float]) -> DataFrame:
+    """The distinct pieces of all runs that no word reaches across, with their frequencies: run, freq."""
+    shared = runs.sparkSession.sparkContext.broadcast(probabilities)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(shared.value)
+        for batch in batches:
+            total = Counter()
+            for run, freq in zip(batch["run"].to_pylist(), batch["freq"].to_pylist(), strict=True):
+                for piece in pieces(run, table):
+                    total[piece] += freq
+            yield pa.record_batch({"run": pa.array(total.keys(), pa.string()), "freq": pa.array(total.values(), pa.int64())})
+
+    return runs.mapInArrow(cut, "run string, freq bigint").groupBy("run").agg(F.sum("freq").alias("freq"))
+
+
 def learn_words(runs: DataFrame, words: list[str], rounds: int = ROUNDS) -> dict[str, float]:
     """Probabilities of words by expectation maximisation over ``runs`` (run, freq).
 
     In each round every task adds up how often it expects each word, over all
     cuts of its runs. Only these sums, one number for each word in use, come
-    to the driver.
+    to the driver. Runs are first cut into pieces that no word reaches across.
+    Many runs share them, and each is looked at once in a round.
     """
+    ensure_checkpoint_dir(runs.sparkSession)
     characters = runs.select(F.explode(F.split("run", "")).alias("term")).where(F.col("term") != "").distinct()
     probabilities = dict.fromkeys([*words, *collect_terms(characters)], START)
+    # Later rounds only lose words, so the pieces stay independent. They are few bytes but much work: every core gets some.
+    runs = run_pieces(runs, probabilities).repartition(runs.sparkSession.sparkContext.defaultParallelism).checkpoint()
     for _ in range(rounds):
         shared = runs.sparkSession.sparkContext.broadcast(probabilities)
 

@@ -1,14 +1,15 @@
 """Learned cuts against an enumeration of all cuts. All headlines are made up for the test."""
 
 import math
+from collections import Counter
 from itertools import product
 
 import pytest
 
 from newslex.functions.segment import max_match, prefix_table
-from newslex.functions.word_model import best_cut, word_table
+from newslex.functions.word_model import best_cut, expected_counts, pieces, word_table
 from newslex.plans import common
-from newslex.plans.probable_words import cut_runs, learn_words, title_probable_words
+from newslex.plans.probable_words import cut_runs, learn_words, run_pieces, title_probable_words
 
 WORDS = ["研究", "研究生", "生命", "起源", "命", "北京", "京大", "大学"]
 RUNS = {"研究生命起源": 3, "生命": 5, "研究": 4, "研究生": 1, "北京大学": 2, "大学": 6, "北京": 3, "龙": 1}
@@ -61,3 +62,17 @@ def test_given_headlines(spark, sf0001):
     rows = title_probable_words(spark, sf0001).collect()
     assert len(rows) > 500 and all("".join(r.tokens) == r.run for r in rows)
     assert any(r.tokens != max_match(r.run, *table) for r in rows)
+
+
+def test_counts_of_a_run_are_those_of_its_pieces():
+    table = word_table({"a": 0.1, "b": 0.2, "c": 0.1, "d": 0.2, "ab": 0.1, "bc": 0.2, "cd": 0.1})
+    assert pieces("abcaddab", table) == ["abc", "a", "d", "d", "ab"]
+    total = Counter()
+    for piece in pieces("abcaddab", table):
+        total.update(expected_counts(piece, table))
+    assert dict(total) == pytest.approx(expected_counts("abcaddab", table))
+
+
+def test_runs_are_learned_in_shared_pieces(spark):
+    runs = spark.createDataFrame([("abab", 2), ("abc", 3), ("cab", 1)], "run string, freq bigint")
+    assert {tuple(r) for r in run_pieces(runs, dict.fromkeys(["a", "b", "c", "ab"], 0.1)).collect()} == {("ab", 8), ("c", 4)}
