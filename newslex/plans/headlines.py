@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslex.functions.text import escape_regex, valid_date, valid_event_time
-from newslex.operators.tokens import collect_terms, segment_best, two_way_cuts
+from newslex.operators.tokens import collect_terms, segment_best, token_arrays, two_way_cuts
 
 from newslex.operators.counts import (by_frequency, drop_terms, freq_first,
                                       more_than, term_counts)
@@ -106,12 +106,12 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf-idf of content words per URL; a URL's text is its set of distinct titles."""
     news = common.news6(spark, data_dir)
-    docs = news.select("url", "title").distinct()
+    ensure_checkpoint_dir(spark)
+    # Written once, as urls, terms and documents of a term are counted from it.
+    docs = token_arrays(news.select("url", "title").distinct(), "title", ("url",), common.words(spark, data_dir),
+                        drop=common.stop_terms(spark, data_dir)).checkpoint()
     n_docs = docs.agg(F.count_distinct("url").alias("n_docs"))
-    tokens = drop_terms(
-        segment_best(docs, "title", ("url",), common.words(spark, data_dir)),
-        common.stop_terms(spark, data_dir))
-    tf = tokens.groupBy("url", "term").agg(F.count(F.lit(1)).alias("tf"))
+    tf = docs.select("url", F.explode("tokens").alias("term")).groupBy("url", "term").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return (tf.join(df, "term").join(F.broadcast(n_docs))  # one row
             .select("url", "term", "tf", "df",
