@@ -137,9 +137,11 @@ def top_terms_per_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def trending_terms(spark: SparkSession, data_dir: str, min_freq: int = 5,
                    min_ratio: float = 3.0) -> DataFrame:
     """Content words whose daily count jumps against the previous calendar day."""
+    ensure_checkpoint_dir(spark)
+    # Written once, as each day is compared with the one before.
     daily = (daily_term_counts(spark, data_dir)
              .select(valid_date(F.col("date")).alias("day"), "term", "freq")
-             .where(F.col("day").isNotNull()))
+             .where(F.col("day").isNotNull()).checkpoint())
     prev = daily.select(F.date_add("day", 1).alias("day"), "term", F.col("freq").alias("prev"))
     joined = daily.join(prev, ["day", "term"], "left").select(
         F.col("day").alias("date"), "term", "freq",

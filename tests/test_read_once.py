@@ -11,3 +11,7 @@ def reads_feed(df, capsys) -> bool:
 def test_title_tfidf_cuts_titles_once(spark, sf0001, capsys):
     assert reads_feed(headlines.title_tokens(spark, sf0001), capsys)
     assert not reads_feed(headlines.title_tfidf(spark, sf0001), capsys)
+
+
+def test_trending_terms_cut_titles_once(spark, sf0001, capsys):
+    assert not reads_feed(headlines.trending_terms(spark, sf0001), capsys)
