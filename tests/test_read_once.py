@@ -1,6 +1,6 @@
 """Jobs that use their tokens or titles several times write them once, and don't read the feed again for each use."""
 
-from newslex.plans import headlines
+from newslex.plans import graphs, headlines
 
 
 def reads_feed(df, capsys) -> bool:
@@ -15,3 +15,7 @@ def test_title_tfidf_cuts_titles_once(spark, sf0001, capsys):
 
 def test_trending_terms_cut_titles_once(spark, sf0001, capsys):
     assert not reads_feed(headlines.trending_terms(spark, sf0001), capsys)
+
+
+def test_story_clusters_read_titles_once(spark, sf0001, capsys):
+    assert not reads_feed(graphs.story_clusters(spark, sf0001), capsys)
