@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslex.functions.text import is_han_run
+from newslex.functions.text import HAN_RUN
 from newslex.operators import index as ix
 from newslex.operators.counts import by_frequency, by_term, drop_terms, freq_first, more_than, term_counts
 from newslex.operators.tokens import segment_best, segment_overlap
@@ -44,12 +44,14 @@ def han_word_counts(texts: DataFrame, text_col: str, words: DataFrame,
     """Counts of tokens that come from Han runs: ``term, freq``.
 
     Maximum matching by default, most frequent first; with ``overlapping``
-    every word occurrence plus uncovered characters, in term order.
+    every word occurrence plus uncovered characters, in term order. Texts are
+    cut into their Han runs first, so that workers get short rows however long
+    the texts are.
     """
+    runs = texts.select(F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(HAN_RUN), 0)).alias("run"))
     if overlapping:
-        tokens = segment_overlap(texts, text_col, (), words=words)
+        tokens = segment_overlap(runs, "run", (), words=words)
     else:
-        tokens = segment_best(texts, text_col, (), words)
-    han = tokens.where(is_han_run(F.col("term")))
-    counts = term_counts(han).select("term", "freq")
+        tokens = segment_best(runs, "run", (), words)
+    counts = term_counts(tokens).select("term", "freq")
     return by_term(counts) if overlapping else by_frequency(counts)
