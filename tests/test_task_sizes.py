@@ -22,3 +22,10 @@ def test_workers_get_han_runs_and_not_whole_texts(spark):
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" in plan[plan.index("ArrowEvalPython"):]
     assert [tuple(r) for r in counts.collect()] == [("丙", 2), ("甲乙", 2)]
+
+
+def test_one_large_file_is_dealt_out_by_its_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "MAX_LINES", 50)
+    _write(spark, tmp_path, "news6_lines", ["a b"] * 5_000)
+    held = common.lines(spark, str(tmp_path), "news6_lines").groupBy(F.spark_partition_id()).count()
+    assert held.agg(F.max("count")).first()[0] < 120
