@@ -103,20 +103,32 @@ def late_news_report(spark: SparkSession, data_dir: str, late_hours: float = 2.0
 
 def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per headline file: line counts by quality, distinct URLs and date range."""
-    df = news_src.with_fields(common.lines(spark, data_dir, "news6_lines"))
     n = F.col("n_fields")
     parsed = n >= 6
-    url = F.when(parsed, F.get(F.col("fields"), 5))
-    date = F.when(parsed, F.get(F.col("fields"), 2))
-    out = df.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(parsed).alias("parsed"),
-        F.count_if(n == 0).alias("blank"),
-        F.count_if((n > 0) & (n < 6)).alias("short"),
-        F.count_distinct("line").alias("distinct_lines"),
-        F.count_distinct(url).alias("urls"),
-        F.min(date).alias("min_date"),
-        F.max(date).alias("max_date"),
+    # Lines with the same URL, and copies of other lines, meet in one of many tasks, which counts them whole.
+    rows = (news_src.with_fields(common.lines(spark, data_dir, "news6_lines"))
+            .select("path", "line", "modified", "n_fields", F.when(parsed, F.get("fields", F.lit(2))).alias("date"),
+                    F.when(parsed, F.get("fields", F.lit(5))).otherwise(F.col("line")).alias("item"))
+            .repartition(common.grouping_tasks(spark, data_dir, "news6_lines"), "path", "item"))
+    each = rows.groupBy("path", "item", "line", "n_fields", "date").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("modified").alias("modified"))
+    items = each.groupBy("path", "item", parsed.alias("is_news")).agg(
+        F.sum("copies").alias("lines"),
+        F.sum(F.when(n == 0, F.col("copies")).otherwise(0)).alias("blank"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        F.max("modified").alias("modified"))
+    news, lines, blank = F.col("is_news"), F.col("lines"), F.col("blank")
+    out = items.groupBy("path").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(news, lines).otherwise(0)).alias("parsed"),
+        F.sum("blank").alias("blank"),
+        F.sum(F.when(news, 0).otherwise(lines - blank)).alias("short"),
+        F.sum("distinct_lines").alias("distinct_lines"),
+        F.count_if(news).alias("urls"),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
         F.max("modified").alias("modified"))
     return out.select("path", "lines", "parsed", "blank", "short",
                       (F.col("lines") - F.col("distinct_lines")).alias("repeated"),

@@ -29,3 +29,12 @@ def test_one_large_file_is_dealt_out_by_its_lines(spark, tmp_path, monkeypatch):
     _write(spark, tmp_path, "news6_lines", ["a b"] * 5_000)
     held = common.lines(spark, str(tmp_path), "news6_lines").groupBy(F.spark_partition_id()).count()
     assert held.agg(F.max("count")).first()[0] < 120
+
+
+def test_file_stats_keep_one_row_for_each_line(spark, tmp_path):
+    news = "c n 2024-01-02 10:00 title http://x.example/1"
+    _write(spark, tmp_path, "news6_lines", [news, "", "a b", news, "", "a b", news + " more", "a", "a c"])
+    stats = feeds.file_stats(spark, str(tmp_path))
+    assert "Expand" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["path"]: tuple(r)[1:7] for r in stats.collect()}
+    assert got == {"/feed/0.txt": (3, 3, 0, 0, 1, 1), "/feed/1.txt": (3, 0, 2, 1, 1, 0), "/feed/2.txt": (3, 0, 0, 3, 1, 0)}
