@@ -32,11 +32,13 @@ def file_grain(tokens: DataFrame) -> DataFrame:
             .select(*FLAT_COLUMNS))
 
 
-def merge(*flats: DataFrame) -> DataFrame:
-    """Sum ``tf`` per exact (term, file, url) over several flat indexes."""
+def merge(*flats: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Sum ``tf`` per exact (term, file, url) over several flat indexes, in as many ``tasks`` as given."""
     combined = flats[0].select(*FLAT_COLUMNS)
     for other in flats[1:]:
         combined = combined.unionByName(other.select(*FLAT_COLUMNS))
+    if tasks is not None:
+        combined = combined.repartition(tasks, "term", "file", "url")
     return combined.groupBy("term", "file", "url").agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
@@ -115,7 +117,7 @@ def parse_index_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejected
 
 
-def upsert_files(old: DataFrame, new: DataFrame, files: DataFrame) -> DataFrame:
+def upsert_files(old: DataFrame, new: DataFrame, files: DataFrame, tasks: int | None = None) -> DataFrame:
     """Replace the postings of re-indexed ``files`` in ``old`` by ``new``.
 
     Old rows of other files are kept (summed per key); all new rows are
@@ -123,4 +125,4 @@ def upsert_files(old: DataFrame, new: DataFrame, files: DataFrame) -> DataFrame:
     """
     reindexed = files.select("file").distinct()
     kept = old.select(*FLAT_COLUMNS).join(reindexed, "file", "left_anti")
-    return merge(kept, new)
+    return merge(kept, new, tasks=tasks)

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslex.operators import index as ix
-from newslex.operators.counts import drop_terms
-from newslex.operators.tokens import (broadcast_terms, collect_terms, once, phrases, segment_best,
-                                      token_arrays)
+from newslex.operators.tokens import (broadcast_terms, collect_terms, once, phrases, token_arrays)
 from newslex.session import work_dir
 from newslex.sources.store import TableStore
 from newslex.plans import common, sql_parts
@@ -34,9 +32,11 @@ def title_index_file_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat word-index postings (term, file, url, tf): the stored form of the word index."""
-    tokens = segment_best(common.news5(spark, data_dir), "title", ("file", "url"),
-                          common.words(spark, data_dir))
-    return ix.postings(drop_terms(tokens, common.stop_terms(spark, data_dir)))
+    titles = token_arrays(common.news5(spark, data_dir), "title", ("file", "url"), common.words(spark, data_dir),
+                          drop=common.stop_terms(spark, data_dir))
+    # Titles are dealt out before they become many rows; those of one file and URL meet in a task.
+    dealt = titles.repartition(common.grouping_tasks(spark, data_dir, "news5_lines"), "file", "url")
+    return ix.postings(dealt.select("file", "url", F.explode("tokens").alias("term")))
 
 
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def postings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier index plus current word postings, tf summed per exact (term, file, url)."""
-    return ix.merge(postings_read(spark, data_dir), word_postings(spark, data_dir))
+    return ix.merge(postings_read(spark, data_dir), word_postings(spark, data_dir),
+                    tasks=common.grouping_tasks(spark, data_dir, "postings_lines", "news5_lines"))
 
 
 def _stored(spark: SparkSession, index: DataFrame, store_dir: str | None) -> DataFrame:

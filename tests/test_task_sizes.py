@@ -38,3 +38,15 @@ def test_file_stats_keep_one_row_for_each_line(spark, tmp_path):
     assert "Expand" not in stats._jdf.queryExecution().optimizedPlan().toString()
     got = {r["path"]: tuple(r)[1:7] for r in stats.collect()}
     assert got == {"/feed/0.txt": (3, 3, 0, 0, 1, 1), "/feed/1.txt": (3, 0, 2, 1, 1, 0), "/feed/2.txt": (3, 0, 0, 3, 1, 0)}
+
+
+def test_postings_are_grouped_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "MAX_TEXT", 1_000)
+    _write(spark, tmp_path, "news5_lines", [f"c{i} 2024-01-02 10:00 word,w{i} http://x.example/{i}" for i in range(900)])
+    _write(spark, tmp_path, "postings_lines", [f"word\t0.txt@http://x.example/{i}@2" for i in range(0, 900, 3)])
+    spark.createDataFrame([("conf/stopwords.dic", 1, "the")], "path string, lineno int, line string").write.parquet(
+        f"{tmp_path}/dict_lines.parquet")
+    merged = indexes.merged_postings(spark, str(tmp_path))
+    held = merged.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("tf").alias("tf")).collect()
+    assert sum(r["rows"] for r in held) == 1_800 and sum(r["tf"] for r in held) == 1_800 + 600
+    assert max(r["rows"] for r in held) < 100
