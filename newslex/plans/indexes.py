@@ -86,8 +86,11 @@ def index_upsert_files(spark: SparkSession, data_dir: str, store_dir: str | None
     store_dir = store_dir or work_dir(spark, "index")
     earlier = TableStore(spark, store_dir).read("index")
     files = common.news5(spark, data_dir).select("file")
+    tasks = common.grouping_tasks(spark, data_dir, "postings_lines", "news5_lines")
+    if earlier is not None:
+        tasks = max(tasks, -(-earlier.count() // common.MAX_LINES))
     updated = ix.upsert_files(postings_read(spark, data_dir) if earlier is None else earlier,
-                              word_postings(spark, data_dir), files)
+                              word_postings(spark, data_dir), files, tasks)
     return _stored(spark, updated, store_dir)
 
 
