@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,11 +124,15 @@ def index_text_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indexed word: files, urls, postings, total and largest tf; hot terms first."""
-    flat = word_postings(spark, data_dir)
-    out = flat.groupBy("term").agg(
-        F.count_distinct("file").alias("files"), F.count_distinct("url").alias("urls"),
-        F.count(F.lit(1)).alias("postings"), F.sum("tf").cast("bigint").alias("total_tf"),
-        F.max("tf").cast("bigint").alias("max_tf"))
+    files = Window.partitionBy("term", "url").orderBy("file")
+    # A URL counts with the first of its files.
+    flat = (word_postings(spark, data_dir).repartition(common.grouping_tasks(spark, data_dir, "news5_lines"), "term", "url")
+            .withColumn("is_first", F.row_number().over(files) == 1))
+    per_file = flat.groupBy("term", "file").agg(
+        F.count_if("is_first").alias("urls"), F.count(F.lit(1)).alias("postings"), F.sum("tf").alias("tf"), F.max("tf").alias("max_tf"))
+    out = per_file.groupBy("term").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("urls").alias("urls"), F.sum("postings").alias("postings"),
+        F.sum("tf").cast("bigint").alias("total_tf"), F.max("max_tf").cast("bigint").alias("max_tf"))
     return out.orderBy(F.col("postings").desc(), F.col("term"))
 
 
